@@ -1,0 +1,29 @@
+"""Plain-SQL statements of what some jobs return, used to test them.
+
+Each ``.sql`` file beside a job's module states that job's result in portable
+SQL over views named like the tables (``trail_events``, ``log_deliveries``,
+...). Tests run it on an embedded engine and compare it with the Spark job.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PACKAGES = ("auditlens.operators", "auditlens.plans")
+
+
+def available() -> dict[str, str]:
+    """Name -> SQL text of every statement shipped with the library."""
+    out: dict[str, str] = {}
+    for pkg in _PACKAGES:
+        folder = resources.files(pkg) / "sql"
+        if not folder.is_dir():
+            continue
+        for entry in folder.iterdir():
+            if entry.name.endswith(".sql"):
+                out[entry.name[: -len(".sql")]] = entry.read_text()
+    return out
+
+
+def statement(name: str) -> str:
+    return available()[name]

@@ -1,0 +1,26 @@
+import pytest
+
+from auditlens import reference_sql
+from auditlens.plans import jobs
+from tests.compare import assert_same
+
+DETECTIONS = [
+    "account_creation",
+    "privilege_escalation",
+    "logging_impairment",
+    "discovery_burst",
+    "auth_anomalies",
+    "bucket_weakening",
+]
+
+
+@pytest.mark.parametrize("name", DETECTIONS)
+def test_detection_matches_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same(df, sf001, reference_sql.statement(name))
+
+
+@pytest.mark.parametrize("name", DETECTIONS)
+def test_detection_matches_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_same(df, odd_dir, reference_sql.statement(name))
