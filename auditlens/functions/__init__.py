@@ -5,7 +5,7 @@ from auditlens.functions.identity import (
     is_human_caller,
     principal,
 )
-from auditlens.functions.json import is_valid_json, json_scalar, request_param
+from auditlens.functions.json import is_valid_json, json_scalar, json_string, request_param
 from auditlens.functions.time import (
     bucket_start,
     event_time,
@@ -26,6 +26,7 @@ __all__ = [
     "is_iso8601",
     "is_valid_json",
     "json_scalar",
+    "json_string",
     "principal",
     "request_param",
     "seconds_between",

@@ -55,3 +55,11 @@ def is_json_object(json_text: Column | str) -> Column:
     """True when the text parses as a JSON object."""
     v = parsed(json_text)
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def json_string(json_text: Column | str, key: str) -> Column:
+    """Top-level ``key`` of a JSON object when its value is a JSON string, else NULL."""
+    v = parsed(json_text)
+    path = "$." + key if key.isidentifier() else '$["' + key + '"]'
+    value = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

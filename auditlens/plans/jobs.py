@@ -3,36 +3,343 @@
 ``data_dir`` is a folder holding the trail tables as Parquet datasets
 (``trail_events``, ``log_bodies``, ``log_deliveries``, ``noise_rules``).
 Each function reads what it needs and returns the job's result without
-collecting it; the caller decides whether to show, write or count it.
+collecting it. Jobs that also write a table (alerts, compaction, findings
+files) write under a fresh folder of the cluster's checkpoint root and
+return what they report.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlens.operators import (
+    clusters,
+    delivery,
+    flatten,
+    graphs,
+    history,
+    profiles,
+    sequences,
+    sketches,
+)
 from auditlens.operators import detections as det
-from auditlens.sources import tables
+from auditlens.plans import alerts, compaction, pack, tuning
+from auditlens.session import fresh_folder
+from auditlens.sinks import csv_text
+from auditlens.sources import raw_logs, tables
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.trail_events(spark, data_dir)
+
+
+# The six detections.
 
 
 def account_creation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return det.account_creation(tables.trail_events(spark, data_dir))
+    return det.account_creation(_events(spark, data_dir))
 
 
 def privilege_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return det.privilege_escalation(tables.trail_events(spark, data_dir))
+    return det.privilege_escalation(_events(spark, data_dir))
 
 
 def logging_impairment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return det.logging_impairment(tables.trail_events(spark, data_dir))
+    return det.logging_impairment(_events(spark, data_dir))
 
 
 def discovery_burst(spark: SparkSession, data_dir: str) -> DataFrame:
-    return det.discovery_burst(tables.trail_events(spark, data_dir))
+    return det.discovery_burst(_events(spark, data_dir))
 
 
 def auth_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return det.auth_anomalies(tables.trail_events(spark, data_dir))
+    return det.auth_anomalies(_events(spark, data_dir))
 
 
 def bucket_weakening(spark: SparkSession, data_dir: str) -> DataFrame:
-    return det.bucket_weakening(tables.trail_events(spark, data_dir))
+    return det.bucket_weakening(_events(spark, data_dir))
+
+
+# Profiles.
+
+
+def region_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.region_usage_daily(_events(spark, data_dir))
+
+
+def principal_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.principal_daily_profile(_events(spark, data_dir))
+
+
+def api_usage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.api_usage_hourly(_events(spark, data_dir))
+
+
+def error_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.error_code_breakdown(_events(spark, data_dir))
+
+
+def identity_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.identity_shape_profile(_events(spark, data_dir))
+
+
+def assumed_role_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.assumed_role_usage(_events(spark, data_dir))
+
+
+def service_caller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.service_caller_activity(_events(spark, data_dir))
+
+
+def root_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.root_account_activity(_events(spark, data_dir))
+
+
+def mfa_less_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.mfa_less_writes(_events(spark, data_dir))
+
+
+def console_login_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.console_login_daily(_events(spark, data_dir))
+
+
+def shared_source_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.shared_source_ips(_events(spark, data_dir))
+
+
+def activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.activity_buckets(_events(spark, data_dir))
+
+
+def access_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.access_key_usage(_events(spark, data_dir))
+
+
+def misfiled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.misfiled_events(_events(spark, data_dir))
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.data_quality_summary(_events(spark, data_dir))
+
+
+def request_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.request_schema_drift(_events(spark, data_dir))
+
+
+def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.duplicate_event_report(_events(spark, data_dir))
+
+
+def top_apis_per_principal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.top_apis_per_principal(_events(spark, data_dir))
+
+
+def principal_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.principal_first_seen(_events(spark, data_dir))
+
+
+# Time order and sequences.
+
+
+def trail_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.trail_event_sequence(_events(spark, data_dir))
+
+
+def trail_blind_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.trail_blind_windows(_events(spark, data_dir))
+
+
+def logging_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.logging_after_stop(_events(spark, data_dir))
+
+
+def principal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.principal_sessions(_events(spark, data_dir))
+
+
+def login_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.login_after_failures(_events(spark, data_dir))
+
+
+def access_denied_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.access_denied_bursts(_events(spark, data_dir))
+
+
+def sliding_discovery_burst(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.sliding_discovery_burst(_events(spark, data_dir))
+
+
+def noise_candidate_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.noise_candidate_mining(_events(spark, data_dir))
+
+
+# History.
+
+
+def first_use_of_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.first_use_of_api(_events(spark, data_dir))
+
+
+def burst_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.burst_zscore(_events(spark, data_dir))
+
+
+def new_source_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.new_source_ip(_events(spark, data_dir))
+
+
+def new_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.new_user_agent(_events(spark, data_dir))
+
+
+def escalation_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.escalation_across_days(_events(spark, data_dir))
+
+
+def identity_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.identity_lifecycle(_events(spark, data_dir))
+
+
+def short_lived_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.short_lived_users(history.identity_lifecycle(_events(spark, data_dir)))
+
+
+def bucket_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.bucket_change_history(_events(spark, data_dir))
+
+
+def api_transition_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.api_transition_rarity(_events(spark, data_dir))
+
+
+# Graphs, sketches and clusters.
+
+
+def creation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.creation_chains(history.identity_lifecycle(_events(spark, data_dir)))
+
+
+def role_assumption_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.role_assumption_paths(_events(spark, data_dir))
+
+
+def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_ips(_events(spark, data_dir))
+
+
+def approx_api_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_api_quantiles(_events(spark, data_dir))
+
+
+def heavy_hitter_principals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_principals(_events(spark, data_dir))
+
+
+def burst_threshold_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.burst_threshold_baseline(_events(spark, data_dir))
+
+
+def principal_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.principal_behaviour_clusters(_events(spark, data_dir))
+
+
+# Delivery.
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_lag_profile(_events(spark, data_dir), tables.log_deliveries(spark, data_dir))
+
+
+def dedupe_redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _events(spark, data_dir)
+    deliveries = tables.log_deliveries(spark, data_dir)
+    delivery.deduplicated_events(events, deliveries).write.mode("overwrite").parquet(
+        fresh_folder(spark, "deduplicated-events")
+    )
+    return delivery.dedupe_redelivered_events(events, deliveries)
+
+
+def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.late_arrival_impact(_events(spark, data_dir), tables.log_deliveries(spark, data_dir))
+
+
+# Alerts, tuning, reports and the pack.
+
+
+def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = alerts.alert_feed(_events(spark, data_dir))
+    path = fresh_folder(spark, "alert-feed")
+    alerts.write_alert_feed(feed, path)
+    return spark.read.parquet(path).select(*alerts.ALERT_COLUMNS)
+
+
+def alert_rollup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.alert_rollup_daily(alerts.alert_feed(_events(spark, data_dir)))
+
+
+def merge_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every day, then rerun the latest days, into a fresh durable table."""
+    events = _events(spark, data_dir)
+    path = fresh_folder(spark, "findings")
+    days = sorted(r["dt"] for r in events.select("dt").distinct().collect())
+    alerts.merge_days(spark, events, path, reversed(days))
+    alerts.merge_days(spark, events, path, days[-3:])
+    return alerts.read_findings_table(spark, path)
+
+
+def noise_tuning_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.noise_tuning_compare(_events(spark, data_dir), tables.noise_rules(spark, data_dir))
+
+
+def write_findings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = csv_text.write_findings_csv(_events(spark, data_dir)).persist()
+    csv_text.write_lines(lines, fresh_folder(spark, "findings-csv"))
+    return lines
+
+
+def detect_day(spark: SparkSession, data_dir: str, day: str = "2026/09/19") -> DataFrame:
+    return pack.detect_day(
+        spark,
+        _events(spark, data_dir),
+        tables.log_deliveries(spark, data_dir),
+        fresh_folder(spark, "findings-day"),
+        day,
+    )
+
+
+def detect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pack.detect_backfill(
+        spark,
+        _events(spark, data_dir),
+        tables.log_deliveries(spark, data_dir),
+        fresh_folder(spark, "findings-backfill"),
+    )
+
+
+# Raw logs.
+
+
+def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    flat = flatten.flatten_events(_events(spark, data_dir))
+    path = fresh_folder(spark, "flat-events")
+    flatten.write_flat(flat, path)
+    return spark.read.parquet(path).select(*flat.columns)
+
+
+def quarantine_bad_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    bodies = tables.log_bodies(spark, data_dir)
+    target = compaction.write_quarantine(bodies, fresh_folder(spark, "decoded-events"))
+    return spark.read.parquet(target)
+
+
+def compact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compaction.compact_logs(
+        spark, _events(spark, data_dir), tables.log_bodies(spark, data_dir), fresh_folder(spark, "compacted")
+    )
+
+
+def decode_log_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_logs.decode_log_bodies(tables.log_bodies(spark, data_dir))
+
+

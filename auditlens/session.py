@@ -41,3 +41,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's written tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; on a local-mode session without one, a fresh
+    temporary folder is used so single-machine runs and tests work."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            return checkpoint_root(spark)
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="auditlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name under the checkpoint root for one run's written tables."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
