@@ -11,6 +11,9 @@ from importlib import resources
 
 _PACKAGES = ("auditlens.operators", "auditlens.plans")
 
+# Jobs whose result is, by definition, another job's result.
+_SAME_RESULT = {"merge_findings": "alert_feed"}
+
 
 def available() -> dict[str, str]:
     """Name -> SQL text of every statement shipped with the library."""
@@ -22,6 +25,9 @@ def available() -> dict[str, str]:
         for entry in folder.iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text()
+    for name, same in _SAME_RESULT.items():
+        if same in out:
+            out[name] = out[same]
     return out
 
 
