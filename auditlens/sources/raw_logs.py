@@ -116,16 +116,27 @@ def _key_from_path(path: Column) -> Column:
     return F.when(path.contains("AWSLogs/"), F.regexp_extract(path, r"(AWSLogs/.*)$", 1)).otherwise(path)
 
 
-def read_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """(log_key, body) of gzip JSON log files; each file is one object."""
+def read_log_files(spark: SparkSession, paths: str | Sequence[str], file_pattern: str = "*.json.gz") -> DataFrame:
+    """(log_key, body) of gzip JSON log files; each file is one object.
+
+    ``paths`` are files or folders; folders are searched recursively for
+    names matching ``file_pattern``. Recursive listing of folders is far
+    cheaper than expanding wildcard globs on the driver, and Spark lists
+    many folders in parallel.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.option("wholetext", True).text(paths)
+    raw = (
+        spark.read.option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", file_pattern)
+        .text(paths)
+    )
     return raw.select(_key_from_path(F.col("_metadata.file_path")).alias("log_key"), F.col("value").alias("body"))
 
 
-def read_logs(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Event rows of gzip JSON log files."""
-    return decode_log_bodies(read_log_files(spark, paths))
+def read_logs(spark: SparkSession, paths: str | Sequence[str], file_pattern: str = "*.json.gz") -> DataFrame:
+    """Event rows of gzip JSON log files or folders of them."""
+    return decode_log_bodies(read_log_files(spark, paths, file_pattern))
 
 
 def day_folders(root: str, regions: Iterable[str], days: Iterable[str]) -> list[str]:
@@ -133,16 +144,15 @@ def day_folders(root: str, regions: Iterable[str], days: Iterable[str]) -> list[
     return [f"{root.rstrip('/')}/{r}/{d}" for r in regions for d in days]
 
 
-def existing_globs(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
-    """Patterns that match at least one file; listing is metadata-only, on the driver."""
+def existing_folders(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Folders that exist; a metadata call per folder on the driver."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
-    for p in patterns:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        found = path.getFileSystem(conf).globStatus(path)
-        if found is not None and len(found) > 0:
-            out.append(p)
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        if path.getFileSystem(conf).exists(path):
+            out.append(folder)
     return out
 
 
@@ -157,7 +167,7 @@ def read_partitions(
     """
     from auditlens.schema import EVENT_SCHEMA
 
-    globs = existing_globs(spark, [f + "/*.json.gz" for f in day_folders(root, regions, days)])
-    if not globs:
+    folders = existing_folders(spark, day_folders(root, regions, days))
+    if not folders:
         return spark.createDataFrame([], EVENT_SCHEMA)
-    return read_logs(spark, globs)
+    return read_logs(spark, folders)
