@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from auditlens.functions.identity import has_no_invoker, is_human_caller, principal
 from auditlens.functions.json import json_scalar, parsed, variant_scalar
 from auditlens.functions.time import bucket_start, event_time, seconds_between
+from auditlens.operators.ordering import with_neighbours
 
 # Creation calls that add a principal or a credential (T1136.003).
 ACCOUNT_CREATION_NAMES = (
@@ -241,12 +242,6 @@ def trail_label() -> Column:
     )
 
 
-def trail_order(*partition: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*partition).orderBy(F.asc_nulls_last("event_time"), F.asc_nulls_last("eventId"))
-
-
 LOGGING_IMPAIRMENT_COLUMNS = [
     "dt",
     "event_time",
@@ -268,13 +263,14 @@ def logging_impairment(events: DataFrame) -> DataFrame:
 
     The gap is an upper bound on the blind window: a stop takes effect only
     after some seconds. Names are compared as written; calls without a name
-    share one group.
+    share one group. Ordering runs per (day, trail, hour), so one busy trail
+    is never sorted in a single task.
     """
-    w = trail_order("dt", "trail_name")
     kept = trail_control_events(events)
     out = (
-        kept.withColumn("next_trail_event_time", F.lead("event_time").over(w))
-        .withColumn("next_trail_event", F.lead("eventName").over(w))
+        with_neighbours(kept, ["dt", "trail_name"], "event_time", "eventId", ["event_time", "eventName"], prev=False)
+        .withColumnRenamed("next_event_time", "next_trail_event_time")
+        .withColumnRenamed("next_eventName", "next_trail_event")
         .withColumn(
             "seconds_until_next",
             F.when(

@@ -310,29 +310,56 @@ def misfiled_events(events: DataFrame) -> DataFrame:
 def data_quality_summary(events: DataFrame) -> DataFrame:
     """Per region and day, the defects that silently hide findings.
 
-    Exact repeats need a comparison over every column. Rows are first grouped
-    by their full content (one shuffle, no wider than the data) and every
-    measure is then a weighted sum over the distinct rows, so the whole
-    profile costs two aggregations and no join.
+    Exact repeats need a comparison over every column, but shuffling whole
+    rows would move the entire table. Rows are first counted per
+    (region, day, 64-bit hash of the row): a hash seen once is a distinct
+    row. Only rows whose hash repeats, which include every exact repeat, are
+    then grouped by their full content. The result is exact; the wide
+    shuffle covers the repeats only.
     """
     cols = events.columns
-    distinct_rows = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     t = event_time()
-    n = F.col("_n")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
-
     rp = F.col("requestParameters")
-    return distinct_rows.groupBy("region", "dt").agg(
-        F.sum(n).cast("long").alias("rows"),
-        weighted(~is_iso8601("eventTime")).alias("bad_time"),
-        weighted(F.col("userIdentity").isNull() | F.col("userIdentity.type").isNull()).alias("null_identity"),
-        weighted(F.col("sourceIPAddress").isNull()).alias("null_source_ip"),
-        (F.sum(n) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        (F.sum(n) - F.countDistinct("eventId")).cast("long").alias("repeated_ids"),
-        weighted(t.isNotNull() & (utc_date_text(t) != F.col("dt"))).alias("misfiled"),
-        weighted(rp.isNotNull() & ~F.coalesce(is_valid_json(rp), F.lit(True))).alias("bad_json"),
+    flags = events.select(
+        "region",
+        "dt",
+        "eventId",
+        F.xxhash64(*cols).alias("_h"),
+        (~is_iso8601("eventTime")).cast("int").alias("_bad_time"),
+        (F.col("userIdentity").isNull() | F.col("userIdentity.type").isNull()).cast("int").alias("_null_identity"),
+        F.col("sourceIPAddress").isNull().cast("int").alias("_null_ip"),
+        F.coalesce(t.isNotNull() & (utc_date_text(t) != F.col("dt")), F.lit(False)).cast("int").alias("_misfiled"),
+        (rp.isNotNull() & ~F.coalesce(is_valid_json(rp), F.lit(True))).cast("int").alias("_bad_json"),
+    )
+    per_hash = flags.groupBy("region", "dt", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    repeated_hashes = per_hash.where(F.col("_n") > 1).select("region", "dt", "_h")
+    candidates = events.withColumn("_h", F.xxhash64(*cols)).join(repeated_hashes, ["region", "dt", "_h"], "left_semi")
+    distinct_candidates = (
+        candidates.drop("_h").distinct().groupBy("region", "dt").agg(F.count(F.lit(1)).alias("_dc"))
+    )
+    singles = per_hash.where(F.col("_n") == 1).groupBy("region", "dt").agg(F.count(F.lit(1)).alias("_ds"))
+    totals = flags.groupBy("region", "dt").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_bad_time").cast("long").alias("bad_time"),
+        F.sum("_null_identity").cast("long").alias("null_identity"),
+        F.sum("_null_ip").cast("long").alias("null_source_ip"),
+        (F.count(F.lit(1)) - F.countDistinct("eventId")).cast("long").alias("repeated_ids"),
+        F.sum("_misfiled").cast("long").alias("misfiled"),
+        F.sum("_bad_json").cast("long").alias("bad_json"),
+    )
+    out = totals.join(singles, ["region", "dt"], "left").join(distinct_candidates, ["region", "dt"], "left")
+    distinct_rows = F.coalesce("_ds", F.lit(0)) + F.coalesce("_dc", F.lit(0))
+    return out.select(
+        "region",
+        "dt",
+        "rows",
+        "bad_time",
+        "null_identity",
+        "null_source_ip",
+        (F.col("rows") - distinct_rows).cast("long").alias("repeated_rows"),
+        "repeated_ids",
+        "misfiled",
+        "bad_json",
     )
 
 
@@ -357,26 +384,19 @@ def request_schema_drift(events: DataFrame) -> DataFrame:
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Events recorded more than once: copies, objects, days and content variants.
 
-    Rows are first grouped by (eventId, content without file and folder), so a
-    variant is one group; a second grouping by eventId counts them. Both
-    groupings combine map-side, and no row is compared pairwise.
+    Ids with several rows are found from a narrow count per eventId; only
+    their rows are then grouped by full content (without file and folder) to
+    count variants, so the wide shuffle covers the repeats, not the table.
     """
-    content = [c for c in events.columns if c not in ("eventId", "log_key", "dt")]
-    variants = events.groupBy("eventId", *content).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.collect_set("log_key").alias("_keys"),
-        F.collect_set("dt").alias("_dts"),
-    )
-    return (
-        variants.groupBy("eventId")
-        .agg(
-            F.sum("_n").cast("long").alias("copies"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_keys")))).cast("long").alias("objects"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_dts")))).cast("long").alias("days"),
-            F.count(F.lit(1)).alias("variants"),
-        )
-        .where(F.col("copies") > 1)
-    )
+    per_id = events.groupBy("eventId").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("log_key").cast("long").alias("objects"),
+        F.countDistinct("dt").cast("long").alias("days"),
+    ).where(F.col("copies") > 1)
+    content = [c for c in events.columns if c not in ("log_key", "dt")]
+    repeated = events.join(per_id.select("eventId"), "eventId", "left_semi")
+    variants = repeated.select(*content).distinct().groupBy("eventId").agg(F.count(F.lit(1)).alias("variants"))
+    return per_id.join(variants, "eventId").select("eventId", "copies", "objects", "days", "variants")
 
 
 def top_apis_per_principal(events: DataFrame, top_n: int = 5) -> DataFrame:

@@ -1,11 +1,12 @@
 """Jobs over time order: trail sequences, blind windows, sessions, login guessing,
 background pollers, sliding bursts and events recorded after a stop.
 
-Windows here are partitioned by keys whose groups stay small (a trail's
-control calls, one principal's sign-ins). Where a group can be as large as a
-hot caller's whole history (sessions, poll gaps), time is first cut into
-buckets so each task sees one bucket of one key, and only one summary row
-per bucket crosses bucket edges.
+No window here orders a whole key. Where a group can be as large as a hot
+caller's or a shared trail's whole history (trail sequences, sessions, poll
+gaps), time is first cut into buckets so each task sees one bucket of one
+key, and only one summary row per bucket crosses bucket edges. Range
+conditions (sign-ins after failures, events after a stop) are equi-joins on
+time buckets with a range residual.
 """
 
 from __future__ import annotations
@@ -23,33 +24,28 @@ from auditlens.operators.detections import (
     discovery_reads,
     logging_impairment,
     trail_control_events,
-    trail_order,
 )
+from auditlens.operators.ordering import first_later_match, with_neighbours
 from auditlens.operators.profiles import console_logins
 
 
 def trail_event_sequence(events: DataFrame) -> DataFrame:
     """Every trail-control call with its previous and next call on the same trail,
-    across days. Trail-control calls are rare, so one trail's calls fit a task."""
-    w = trail_order("trail_name")
+    across days. Ordering runs per (trail, hour) with links between hours, so a
+    busy shared trail is never sorted in one task."""
     kept = trail_control_events(events)
-    out = (
-        kept.withColumn("prev_event", F.lag("eventName").over(w))
-        .withColumn("prev_time", F.lag("event_time").over(w))
-        .withColumn("next_event", F.lead("eventName").over(w))
-        .withColumn("next_time", F.lead("event_time").over(w))
-    )
+    out = with_neighbours(kept, ["trail_name"], "event_time", "eventId", ["event_time", "eventName"])
     return out.select(
         "dt",
         "event_time",
         "eventName",
         "trail_name",
-        "prev_event",
-        "prev_time",
-        "next_event",
-        "next_time",
-        seconds_between("prev_time", "event_time").alias("seconds_since_prev"),
-        seconds_between("event_time", "next_time").alias("seconds_until_next"),
+        F.col("prev_eventName").alias("prev_event"),
+        F.col("prev_event_time").alias("prev_time"),
+        F.col("next_eventName").alias("next_event"),
+        F.col("next_event_time").alias("next_time"),
+        seconds_between("prev_event_time", "event_time").alias("seconds_since_prev"),
+        seconds_between("event_time", "next_event_time").alias("seconds_until_next"),
     )
 
 
@@ -59,22 +55,16 @@ def trail_blind_windows(events: DataFrame) -> DataFrame:
     kept = trail_control_events(events).where(
         F.col("event_time").isNotNull() & F.col("trail_name").isNotNull()
     )
-    micros = F.unix_micros("event_time")
-    later = (
-        Window.partitionBy("trail_name")
-        .orderBy(micros)
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
     is_end = F.col("eventName").isin("StartLogging", "DeleteTrail")
-    end = F.min(F.when(is_end, F.struct("event_time", "eventId", "eventName"))).over(later)
-    stops = kept.withColumn("_end", end).where(F.col("eventName") == "StopLogging")
+    found = first_later_match(kept, ["trail_name"], "event_time", "eventId", is_end, ["eventName"], "_end")
+    stops = found.where(F.col("eventName") == "StopLogging")
     return stops.select(
         "trail_name",
         F.col("event_time").alias("stop_time"),
         "actor",
         F.col("_end.eventName").alias("end_event"),
-        F.col("_end.event_time").alias("end_time"),
-        seconds_between("event_time", F.col("_end.event_time")).alias("blind_seconds"),
+        F.col("_end._time").alias("end_time"),
+        seconds_between("event_time", F.col("_end._time")).alias("blind_seconds"),
     )
 
 
@@ -176,18 +166,37 @@ def principal_sessions(events: DataFrame, gap_s: int = 1800) -> DataFrame:
 
 def login_after_failures(events: DataFrame, window_s: int = 600, min_failures: int = 3) -> DataFrame:
     """Successful console sign-ins preceded by at least ``min_failures`` failed ones of
-    the same principal within ``window_s`` seconds before it."""
+    the same principal within ``window_s`` seconds before it.
+
+    A range join on time buckets of ``window_s``: a success in bucket b can only
+    see failures of buckets b-1 and b, so the join is an equi-join on
+    (principal, bucket) with a time residual and no principal is ordered
+    whole. Identical successes are folded with a count before the join.
+    """
     logins = console_logins(events).where(F.col("t").isNotNull() & F.col("principal").isNotNull())
-    before = (
-        Window.partitionBy("principal")
-        .orderBy(F.unix_micros("t"))
-        .rangeBetween(-window_s * 1_000_000, -1)
+    bucket = F.floor(F.unix_seconds("t") / window_s)
+    succ = (
+        logins.where(~F.col("failed"))
+        .groupBy("dt", "t", "principal", "sourceIPAddress")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_b", F.explode(F.array(bucket, bucket - 1)))
+    )
+    fails = logins.where(F.col("failed")).select(
+        F.col("principal").alias("_fp"), F.col("t").alias("_ft"), F.col("sourceIPAddress").alias("_fip"), bucket.alias("_fb")
+    )
+    cond = (
+        (succ["principal"] == fails["_fp"])
+        & (succ["_b"] == fails["_fb"])
+        & (fails["_ft"] >= succ["t"] - F.make_dt_interval(secs=F.lit(window_s)))
+        & (fails["_ft"] < succ["t"])
     )
-    failed = F.col("failed")
-    scored = logins.withColumn("failures", F.count(F.when(failed, F.lit(1))).over(before)).withColumn(
-        "failure_ips", F.size(F.collect_set(F.when(failed, F.col("sourceIPAddress"))).over(before)).cast("long")
+    counted = (
+        succ.join(fails, cond, "left")
+        .groupBy("dt", "t", "principal", "sourceIPAddress", "_n")
+        .agg(F.count("_ft").alias("failures"), F.countDistinct("_fip").cast("long").alias("failure_ips"))
+        .where(F.col("failures") >= min_failures)
     )
-    return scored.where(~failed & (F.col("failures") >= min_failures)).select(
+    return counted.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))).select(
         "dt",
         F.col("t").alias("login_time"),
         "principal",

@@ -19,12 +19,22 @@ def all_records(events: DataFrame, bodies: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).unionByName(decode_log_bodies(bodies).select(*EVENT_COLUMNS))
 
 
-def write_compacted(records: DataFrame, path: str) -> None:
-    """Write records partitioned by region and day; rerun days are replaced, never appended."""
+def write_compacted(
+    records: DataFrame, path: str, files_per_partition: int = 8, max_records_per_file: int = 5_000_000
+) -> None:
+    """Write records partitioned by region and day; rerun days are replaced, never appended.
+
+    Rows are spread over ``files_per_partition`` writers per (region, day) by a
+    hash of their id, so a busy day is written by several tasks rather than
+    one, while a quiet day still becomes a few files instead of thousands.
+    Size ``files_per_partition`` to about a day's bytes / 256 MB on a cluster.
+    """
+    salt = F.pmod(F.xxhash64("eventId", "log_key"), F.lit(files_per_partition))
     (
-        records.repartition("region", "dt")
+        records.repartition("region", "dt", salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("region", "dt")
         .parquet(path)
     )

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlens.operators.delivery import first_deliveries
-from auditlens.operators.detections import DETECTIONS
+from auditlens.operators.detections import (
+    ACCOUNT_CREATION_NAMES,
+    AUTH_ERROR_CODES,
+    AUTH_NAMES,
+    BUCKET_WEAKENING_LABELS,
+    DETECTIONS,
+    GRANT_NAMES,
+    TRAIL_CONTROL_NAMES,
+)
 from auditlens.sinks.csv_text import findings_lines, write_lines
 
 log = logging.getLogger(__name__)
@@ -28,6 +36,39 @@ DAY_SUMMARY_SCHEMA = T.StructType(
 )
 
 
+# Columns any detection reads; the day's rows are kept with these only.
+DETECTION_COLUMNS = [
+    "dt",
+    "eventId",
+    "eventTime",
+    "eventSource",
+    "eventName",
+    "userIdentity",
+    "sourceIPAddress",
+    "userAgent",
+    "errorCode",
+    "requestParameters",
+    "additionalEventData",
+    "readOnly",
+    "log_key",
+]
+
+
+def detection_rows(events: DataFrame) -> DataFrame:
+    """Rows some detection can keep: the union of their row filters, pushed to the scan."""
+    name = F.col("eventName")
+    source = F.col("eventSource")
+    cond = (
+        ((source == "iam.amazonaws.com") & name.isin("CreateUser", *ACCOUNT_CREATION_NAMES, *GRANT_NAMES))
+        | ((source == "cloudtrail.amazonaws.com") & name.isin(*TRAIL_CONTROL_NAMES))
+        | (F.col("readOnly") == "true")
+        | name.isin(*AUTH_NAMES)
+        | F.col("errorCode").isin(*AUTH_ERROR_CODES)
+        | ((source == "s3.amazonaws.com") & name.isin(*[n for n, _ in BUCKET_WEAKENING_LABELS]))
+    )
+    return events.where(cond).select(*DETECTION_COLUMNS)
+
+
 def today_utc() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y/%m/%d")
 
@@ -51,15 +92,17 @@ def detect_day(
 ) -> DataFrame:
     """Run the pack on one ``yyyy/MM/dd`` day (default: today, UTC).
 
-    The day's rows are read once and kept for all six detections. Each
+    The day's rows are read once, narrowed to the rows and columns some
+    detection can use, and kept for all six detections. Each
     detection writes ``<out_root>/<yyyy-MM-dd>/<name>.csv`` (a header-only file
     when it finds nothing; a rerun replaces it). A failing detection is
     reported as FAILED and the others still run.
     """
     day = day or today_utc()
-    day_events = events.where(F.col("dt") == day).persist(StorageLevel.MEMORY_AND_DISK)
+    day_all = events.where(F.col("dt") == day)
+    day_events = detection_rows(day_all).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scanned = bytes_scanned(day_events, deliveries).collect()
+        scanned = bytes_scanned(day_all.select("dt", "log_key"), deliveries).collect()
         total_bytes = scanned[0]["bytes_scanned"] if scanned else 0
         days = day_events.sparkSession.createDataFrame([(day,)], "dt string")
         folder = f"{out_root.rstrip('/')}/{day.replace('/', '-')}"
