@@ -35,7 +35,8 @@ def csv_line(df: DataFrame, columns: list[str]) -> Column:
 
 
 def header_line(columns: list[str]) -> str:
-    return ",".join(columns)
+    """Column names, each quoted like a value."""
+    return ",".join('"' + c.replace('"', '""') + '"' for c in columns)
 
 
 def _order_columns(detection: Detection) -> list[Column]:

@@ -90,7 +90,9 @@ def test_findings_csv_has_header_for_empty_days(spark, sf0001):
     days = events.select("dt").distinct()
     lines = csv_text.findings_lines(d, d.run(events.where(F.lit(False))), days)
     assert lines.count() == days.count()
-    assert {r.line for r in lines.collect()} == {"eventTime,eventName,eventSource,sourceIPAddress,userAgent,errorCode,bucket_name,assessment"}
+    assert {r.line for r in lines.collect()} == {
+        '"eventTime","eventName","eventSource","sourceIPAddress","userAgent","errorCode","bucket_name","assessment"'
+    }
 
 
 def test_merge_days_reruns_leave_no_duplicates(spark, sf0001, workdir):
