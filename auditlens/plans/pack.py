@@ -21,7 +21,7 @@ from auditlens.operators.detections import (
     GRANT_NAMES,
     TRAIL_CONTROL_NAMES,
 )
-from auditlens.sinks.csv_text import findings_lines, write_lines
+from auditlens.sinks.csv_text import findings_lines, write_findings, write_lines
 
 log = logging.getLogger(__name__)
 
@@ -104,14 +104,11 @@ def detect_day(
     try:
         scanned = bytes_scanned(day_all.select("dt", "log_key"), deliveries).collect()
         total_bytes = scanned[0]["bytes_scanned"] if scanned else 0
-        days = day_events.sparkSession.createDataFrame([(day,)], "dt string")
-        folder = f"{out_root.rstrip('/')}/{day.replace('/', '-')}"
         rows = []
         for d in detections:
             try:
                 findings = d.run(day_events).persist()
-                lines = findings_lines(d, findings, days).orderBy("line_no").select("line")
-                lines.coalesce(1).write.mode("overwrite").text(f"{folder}/{d.name}.csv")
+                write_findings(findings, d, out_root, day)
                 found = findings.count()
                 findings.unpersist()
                 rows.append((d.name, d.technique, found, total_bytes, "SUCCEEDED"))

@@ -101,3 +101,19 @@ def write_lines(lines: DataFrame, root: str) -> None:
         .partitionBy("day", "detection")
         .text(root)
     )
+
+
+def write_findings(findings: DataFrame, detection: Detection, root: str, day: str) -> str:
+    """Write one detection's findings of one ``yyyy/MM/dd`` day as a quoted CSV file.
+
+    The file lands in ``<root>/<yyyy-MM-dd>/<name>.csv`` (a Spark folder with
+    one part file); it holds the header alone when there are no findings, and
+    a rerun replaces it. Findings of one day are few, so they are ordered and
+    written by one task.
+    """
+    spark = findings.sparkSession
+    days = spark.createDataFrame([(day,)], "dt string")
+    lines = findings_lines(detection, findings.where(F.col("dt") == day), days)
+    target = f"{root.rstrip('/')}/{day.replace('/', '-')}/{detection.name}.csv"
+    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(target)
+    return target

@@ -33,3 +33,9 @@ def log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noise_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "noise_rules")
+
+
+def register_table(events: DataFrame, name: str = "trail_events") -> str:
+    """Make the events queryable by name in Spark SQL for this session."""
+    events.createOrReplaceTempView(name)
+    return name

@@ -116,3 +116,26 @@ def test_compaction_rerun_replaces_days(spark, sf0001, workdir):
     assert first == second
     total = events.count() + raw_logs.decode_log_bodies(bodies).count()
     assert spark.read.parquet(path).count() == total
+
+
+def test_detect_day_writes_files_reruns_and_reports_failures(spark, sf0001, workdir):
+    from auditlens.operators.detections import DETECTIONS, Detection
+    from auditlens.plans import pack
+
+    events = tables.trail_events(spark, sf0001)
+    deliveries = tables.log_deliveries(spark, sf0001)
+
+    def broken(df):
+        return df.select(F.col("no_such_column"))
+
+    detections = list(DETECTIONS) + [Detection("broken", "T0000", broken, "eventTime", (("eventTime", False),))]
+    for _ in range(2):
+        out = {r.detection: r for r in pack.detect_day(spark, events, deliveries, workdir, "2026/09/19", detections).collect()}
+    assert out["broken"].status == "FAILED" and out["broken"].rows_found is None
+    for d in DETECTIONS:
+        row = out[d.name]
+        assert row.status == "SUCCEEDED"
+        lines = spark.read.text(os.path.join(workdir, "2026-09-19", f"{d.name}.csv")).collect()
+        assert len(lines) == row.rows_found + 1
+        assert lines[0].value.startswith('"')
+    assert len({r.bytes_scanned for r in out.values()}) == 1
