@@ -12,7 +12,15 @@ from importlib import resources
 _PACKAGES = ("auditlens.operators", "auditlens.plans")
 
 # Jobs whose result is, by definition, another job's result.
-_SAME_RESULT = {"merge_findings": "alert_feed"}
+_SAME_RESULT = {
+    "merge_findings": "alert_feed",
+    "stream_account_creation": "account_creation",
+    "stream_bucket_weakening": "bucket_weakening",
+    "stream_discovery_burst": "discovery_burst",
+    "stream_auth_anomalies": "auth_anomalies",
+    "stream_logging_impairment": "logging_impairment",
+    "stream_privilege_escalation": "privilege_escalation",
+}
 
 
 def available() -> dict[str, str]:

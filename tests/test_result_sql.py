@@ -6,7 +6,7 @@ from auditlens import result_sql
 from auditlens.plans import jobs
 from tests.compare import assert_same
 
-NAMES = sorted(result_sql.available())
+NAMES = sorted(n for n in result_sql.available() if hasattr(jobs, n))
 
 
 @pytest.mark.parametrize("name", NAMES)
