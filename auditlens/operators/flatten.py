@@ -43,6 +43,18 @@ def flatten_events(events: DataFrame) -> DataFrame:
     )
 
 
-def write_flat(flat: DataFrame, path: str) -> None:
-    """Write the flat table partitioned by day, replacing the days it holds."""
-    flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+def write_flat(flat: DataFrame, path: str, files_per_day: int = 8) -> None:
+    """Write the flat table partitioned by day, replacing the days it holds.
+
+    Rows are spread over ``files_per_day`` writers per day by a hash of their
+    id, so each day becomes a few files written in parallel instead of one
+    file per input task.
+    """
+    salt = F.pmod(F.xxhash64("eventId"), F.lit(files_per_day))
+    (
+        flat.repartition("dt", salt)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dt")
+        .parquet(path)
+    )
