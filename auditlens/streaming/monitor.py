@@ -12,13 +12,23 @@ from auditlens.schema import EVENT_COLUMNS
 
 
 def _new_first_notifications(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
-    """This batch's keys not seen in earlier batches, with their earliest notification."""
+    """This batch's keys not seen in earlier batches, with their earliest notification.
+
+    Seen keys are stored partitioned by the object's day folder, and a key's
+    notifications always name the same folder, so only the folders present
+    in this batch are read back.
+    """
     spark = batch.sparkSession
     firsts = batch.groupBy("log_key").agg(
         F.min_by(F.struct("region", "dt", "delivered_at"), "delivered_at").alias("_f")
     ).select("log_key", "_f.region", "_f.dt", "_f.delivered_at")
+    days = [r["dt"] for r in firsts.select("dt").distinct().collect()]
     try:
-        earlier = spark.read.parquet(seen_root).where(F.col("batch_id") < batch_id).select("log_key")
+        earlier = (
+            spark.read.parquet(seen_root)
+            .where((F.col("batch_id") < batch_id) & F.col("dt").isin(*days))
+            .select("log_key")
+        )
     except Exception:  # nothing recorded yet
         return firsts
     return firsts.join(earlier, "log_key", "left_anti")
@@ -46,7 +56,9 @@ def delivery_lag_monitor(
     monitored. Each batch records its new keys under ``batch_id=<n>`` and
     rebuilds the arrival days it touched from all recorded keys.
     """
-    stats = key_stats(events)
+    # Per-key row counts and latest times are computed once and kept for the
+    # life of the query, not re-aggregated for every micro-batch.
+    stats = key_stats(events).persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -54,7 +66,7 @@ def delivery_lag_monitor(
         new = new.withColumn("arrival_bucket", bucket_start("delivered_at", bucket_seconds)).withColumn(
             "arrival_day", F.date_format(F.col("arrival_bucket"), "yyyy-MM-dd")
         )
-        new.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        new.write.mode("overwrite").partitionBy("dt", "arrival_day").parquet(f"{state}/batch_id={batch_id}")
         touched = [r["arrival_day"] for r in new.select("arrival_day").distinct().collect()]
         if not touched:
             return
@@ -100,9 +112,13 @@ def ingest_new_files(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = _new_first_notifications(batch, f"{table}/keys", batch_id).select("log_key")
-        new.write.mode("overwrite").parquet(f"{table}/keys/batch_id={batch_id}")
-        recs = events.join(new, "log_key", "left_semi").select(*EVENT_COLUMNS).unionByName(
+        new = _new_first_notifications(batch, f"{table}/keys", batch_id).select("log_key", "dt")
+        new.write.mode("overwrite").partitionBy("dt").parquet(f"{table}/keys/batch_id={batch_id}")
+        days = [r["dt"] for r in new.select("dt").distinct().collect()]
+        new = new.select("log_key")
+        # An object's rows sit in its own day folder, so only those days are read.
+        day_events = events.where(F.col("dt").isin(*days))
+        recs = day_events.join(new, "log_key", "left_semi").select(*EVENT_COLUMNS).unionByName(
             decode_log_bodies(bodies.join(new, "log_key", "left_semi")).select(*EVENT_COLUMNS)
         )
         recs.write.mode("overwrite").parquet(f"{table}/records/batch_id={batch_id}")
