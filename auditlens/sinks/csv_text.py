@@ -53,12 +53,14 @@ def findings_lines(detection: Detection, findings: DataFrame, days: DataFrame) -
     are few; the header is line 0 and exists even for a day without findings.
     """
     columns = [c for c in findings.columns if c != "dt"]
-    w = Window.partitionBy("dt").orderBy(*_order_columns(detection))
-    body = findings.select(
+    lined = findings.select("dt", *columns, csv_line(findings, columns).alias("_line"))
+    # Ties in the report order are broken on the line text, so reruns number lines alike.
+    w = Window.partitionBy("dt").orderBy(*_order_columns(detection), F.asc("_line"))
+    body = lined.select(
         "dt",
         F.lit(detection.name).alias("detection"),
         F.row_number().over(w).cast("long").alias("line_no"),
-        csv_line(findings, columns).alias("line"),
+        F.col("_line").alias("line"),
     )
     header = days.select(
         "dt",
