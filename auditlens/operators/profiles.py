@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions.identity import principal
-from auditlens.functions.json import is_json_object, is_valid_json, json_scalar, json_string
+from auditlens.functions.json import is_json_object, is_valid_json, json_string
 from auditlens.functions.time import (
     bucket_start,
     dt_date,
