@@ -28,10 +28,14 @@ def write_compacted(
     hash of their id, so a busy day is written by several tasks rather than
     one, while a quiet day still becomes a few files instead of thousands.
     Size ``files_per_partition`` to about a day's bytes / 256 MB on a cluster.
+    Within each file rows are sorted by service and API, so Parquet row-group
+    statistics let the detections' pushed-down filters (one service, a few
+    API names) skip most row groups.
     """
     salt = F.pmod(F.xxhash64("eventId", "log_key"), F.lit(files_per_partition))
     (
         records.repartition("region", "dt", salt)
+        .sortWithinPartitions("region", "dt", "eventSource", "eventName")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
