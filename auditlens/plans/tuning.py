@@ -24,8 +24,8 @@ TUNED_FIELDS = ("eventSource", "eventName", "errorCode")
 
 def active_rules(rules: DataFrame, detection: str) -> DataFrame:
     """Enabled rules of one detection, values trimmed; empty values and repeats dropped."""
-    value = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
-    name = F.lower(F.regexp_replace(F.col("detection"), r"^\s+|\s+$", ""))
+    value = F.regexp_replace(F.col("value"), r"(?U)^\s+|\s+$", "")
+    name = F.lower(F.regexp_replace(F.col("detection"), r"(?U)^\s+|\s+$", ""))
     return (
         rules.where((F.col("enabled") == F.lit(True)) & (name == detection) & F.col("field").isin(*TUNED_FIELDS))
         .select("field", value.alias("value"))
