@@ -43,18 +43,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+_LOCAL_FALLBACK: dict[int, str] = {}
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; on a local-mode session without one, a fresh
-    temporary folder is used so single-machine runs and tests work."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    On a local-mode session without that setting (a laptop or a test), a
+    temporary folder is registered with the SparkContext instead; the
+    setting itself cannot change at runtime. On a cluster the setting is
+    required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
             return checkpoint_root(spark)
-        import tempfile
+        key = id(sc)
+        if key not in _LOCAL_FALLBACK:
+            import tempfile
 
-        root = tempfile.mkdtemp(prefix="auditlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+            _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="auditlens-checkpoints-")
+        root = _LOCAL_FALLBACK[key]
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
