@@ -156,17 +156,36 @@ def existing_folders(spark: SparkSession, folders: Iterable[str]) -> list[str]:
     return out
 
 
+def days_between(start_dt: str, end_dt: str) -> list[str]:
+    """Every ``yyyy/MM/dd`` day from ``start_dt`` to ``end_dt``, both included."""
+    import datetime as _dt
+
+    start = _dt.datetime.strptime(start_dt, "%Y/%m/%d").date()
+    end = _dt.datetime.strptime(end_dt, "%Y/%m/%d").date()
+    return [(start + _dt.timedelta(days=i)).strftime("%Y/%m/%d") for i in range((end - start).days + 1)]
+
+
 def read_partitions(
-    spark: SparkSession, root: str, regions: Iterable[str], days: Iterable[str]
+    spark: SparkSession,
+    root: str,
+    regions: Iterable[str],
+    days: Iterable[str] | None = None,
+    start_dt: str | None = None,
+    end_dt: str | None = None,
 ) -> DataFrame:
     """Event rows of the given regions and days under a trail's ``CloudTrail`` folder.
 
-    Only the requested day folders are listed and read (partition pruning
-    before the scan). Missing folders are skipped; when none exists the
-    result is an empty frame of the event schema.
+    Days are a list of ``yyyy/MM/dd`` or an inclusive range. Only the
+    requested day folders are listed and read (partition pruning before the
+    scan). Missing folders are skipped; when none exists the result is an
+    empty frame of the event schema.
     """
     from auditlens.schema import EVENT_SCHEMA
 
+    if days is None:
+        if start_dt is None or end_dt is None:
+            raise ValueError("give days, or start_dt and end_dt")
+        days = days_between(start_dt, end_dt)
     folders = existing_folders(spark, day_folders(root, regions, days))
     if not folders:
         return spark.createDataFrame([], EVENT_SCHEMA)

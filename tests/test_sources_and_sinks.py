@@ -72,6 +72,8 @@ def test_gzip_files_round_trip_and_missing_days(spark, workdir):
     from_files = raw_logs.read_partitions(spark, root, ["us-east-1", "ap-southeast-2"], ["2026/09/18", "2026/09/19"])
     bodies = spark.createDataFrame(_bodies(spark), "log_key string, body string")
     assert normalize(map(tuple, from_files.collect())) == normalize(map(tuple, raw_logs.decode_log_bodies(bodies).collect()))
+    by_range = raw_logs.read_partitions(spark, root, ["us-east-1"], start_dt="2026/09/18", end_dt="2026/09/20")
+    assert by_range.count() == from_files.count()
     empty = raw_logs.read_partitions(spark, root, ["eu-west-1"], ["2026/09/19"])
     assert empty.count() == 0 and empty.columns == from_files.columns
 
