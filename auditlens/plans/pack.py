@@ -133,39 +133,54 @@ def detect_backfill(
     every day and each day's findings equal a single-day run. Files land in
     ``<out_root>/day=<yyyy-MM-dd>/detection=<name>/``; a rerun replaces the
     files of the days it covers. Each detection is written by its own job, so
-    one failing detection is reported and the rest still run.
+    one failing detection is reported and the rest still run; if that job
+    fails, the detection is rerun day by day and only the failing days are
+    reported as FAILED.
     """
     days = events.select("dt").distinct()
     scanned = bytes_scanned(events, deliveries)
     parts = []
     for d in detections:
-        findings = d.run(events)
         base = days.join(scanned, "dt", "left").select(
             "dt", F.lit(d.name).alias("detection"), F.lit(d.technique).alias("technique"), "bytes_scanned"
         )
         try:
+            findings = d.run(events)
             write_lines(findings_lines(d, findings, days), out_root)
             counts = findings.groupBy("dt").agg(F.count(F.lit(1)).alias("rows_found"))
-            part = base.join(counts, "dt", "left").select(
+            status = F.lit("SUCCEEDED")
+        except Exception as exc:  # isolate the failing days; the pack carries on
+            log.warning("detection %s failed in backfill, retrying day by day: %s", d.name, exc)
+            counts = _day_by_day(spark, d, events, out_root)
+            status = F.when(F.col("rows_found").isNull(), F.lit("FAILED")).otherwise(F.lit("SUCCEEDED"))
+        parts.append(
+            base.join(counts, "dt", "left").select(
                 "dt",
                 "detection",
                 "technique",
-                F.coalesce("rows_found", F.lit(0)).cast("long").alias("rows_found"),
+                F.when(status == "SUCCEEDED", F.coalesce("rows_found", F.lit(0))).cast("long").alias("rows_found"),
                 "bytes_scanned",
-                F.lit("SUCCEEDED").alias("status"),
+                status.alias("status"),
             )
-        except Exception as exc:  # reported per detection; the pack carries on
-            log.warning("detection %s failed in backfill: %s", d.name, exc)
-            part = base.select(
-                "dt",
-                "detection",
-                "technique",
-                F.lit(None).cast("long").alias("rows_found"),
-                "bytes_scanned",
-                F.lit("FAILED").alias("status"),
-            )
-        parts.append(part)
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _day_by_day(spark: SparkSession, detection, events: DataFrame, out_root: str) -> DataFrame:
+    """Run one detection per day after an all-days run failed; failed days get NULL counts."""
+    results = []
+    for row in events.select("dt").distinct().collect():
+        day = row["dt"]
+        day_events = events.where(F.col("dt") == day)
+        try:
+            findings = detection.run(day_events).persist()
+            write_lines(findings_lines(detection, findings, day_events.select("dt").distinct()), out_root)
+            results.append((day, findings.count()))
+            findings.unpersist()
+        except Exception as exc:  # reported as a failed day
+            log.warning("detection %s failed for %s: %s", detection.name, day, exc)
+            results.append((day, None))
+    return spark.createDataFrame(results, "dt string, rows_found long")

@@ -141,3 +141,28 @@ def test_detect_day_writes_files_reruns_and_reports_failures(spark, sf0001, work
         assert len(lines) == row.rows_found + 1
         assert lines[0].value.startswith('"')
     assert len({r.bytes_scanned for r in out.values()}) == 1
+
+
+def test_backfill_reports_a_failing_day_and_runs_the_rest(spark, sf0001, workdir):
+    from auditlens.operators.detections import DETECTION_BY_NAME, Detection
+    from auditlens.plans import pack
+
+    events = tables.trail_events(spark, sf0001)
+    deliveries = tables.log_deliveries(spark, sf0001)
+    good = DETECTION_BY_NAME["bucket_weakening"]
+    bad_day = good.run(events).agg(F.min("dt")).first()[0]
+
+    def fails_on_one_day(df):
+        # raise_error fires only when a row of the bad day is evaluated
+        return good.run(df).withColumn(
+            "assessment", F.when(F.col("dt") == bad_day, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("assessment"))
+        )
+
+    flaky = Detection("flaky", "T0000", fails_on_one_day, "eventTime", (("eventTime", False),))
+    out = pack.detect_backfill(spark, events, deliveries, workdir, [good, flaky]).collect()
+    by = {(r.detection, r.dt): r for r in out}
+    assert by[("flaky", bad_day)].status == "FAILED" and by[("flaky", bad_day)].rows_found is None
+    for (det, day), r in by.items():
+        if det == "bucket_weakening" or day != bad_day:
+            assert r.status == "SUCCEEDED"
+            assert r.rows_found == by[("bucket_weakening", day)].rows_found
