@@ -64,3 +64,11 @@ def write_quarantine(bodies: DataFrame, table_path: str) -> str:
     target = table_path.rstrip("/") + "_quarantine"
     quarantine_bad_logs(bodies).write.mode("overwrite").parquet(target)
     return target
+
+
+def decode_with_quarantine(bodies: DataFrame, table_path: str) -> str:
+    """Decode raw objects into ``table_path`` (partitioned by region and day) and
+    write every undecodable object or malformed record next to it, so no bad
+    input is silently lost."""
+    write_compacted(decode_log_bodies(bodies), table_path)
+    return write_quarantine(bodies, table_path)

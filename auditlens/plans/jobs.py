@@ -329,7 +329,7 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     bodies = tables.log_bodies(spark, data_dir)
-    target = compaction.write_quarantine(bodies, fresh_folder(spark, "decoded-events"))
+    target = compaction.decode_with_quarantine(bodies, fresh_folder(spark, "decoded-events"))
     return spark.read.parquet(target)
 
 
