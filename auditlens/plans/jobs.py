@@ -293,7 +293,7 @@ def noise_tuning_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_findings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = csv_text.write_findings_csv(_events(spark, data_dir)).persist()
+    lines = csv_text.write_findings_csv(_events(spark, data_dir))
     csv_text.write_lines(lines, fresh_folder(spark, "findings-csv"))
     return lines
 
