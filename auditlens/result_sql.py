@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("auditlens.operators", "auditlens.plans", "auditlens.sinks", "auditlens.streaming")
+_PACKAGES = ("auditlens.operators", "auditlens.plans", "auditlens.sinks", "auditlens.sources", "auditlens.streaming")
 
 # Jobs whose result is, by definition, another job's result.
 _SAME_RESULT = {
