@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions.identity import principal
+from auditlens.session import ensure_checkpoint_dir
 
 
 def behaviour_features(events: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -69,6 +70,10 @@ def principal_behaviour_clusters(events: DataFrame, k: int = 6, outlier_sigmas:
     outlier flag (beyond ``outlier_sigmas`` deviations of the group's distances, or
     in a group of one)."""
     feats, numeric = behaviour_features(events)
+    # One row per principal: small, and reused by the scaler, the count, the
+    # k-means passes and the final assignment, so it is materialised once.
+    ensure_checkpoint_dir(events.sparkSession)
+    feats = feats.checkpoint(eager=True)
     vec = VectorAssembler(inputCols=numeric, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.count()
