@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m auditlens JOB DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N]
+    python -m auditlens JOB DATA_DIR [--out PATH] [--format parquet|csv|json] [--show N] [--day yyyy/MM/dd]
 
 ``DATA_DIR`` holds the trail tables as Parquet datasets. Without ``--out``
 the first rows are shown; with it the whole result is written there. Under
@@ -34,10 +34,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
+    parser.add_argument("--day", default=None, help="yyyy/MM/dd, for jobs that run one day (detect_day)")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master) if args.master else build_session_from_submit()
-    result = names[args.job](spark, args.data_dir)
+    job = names[args.job]
+    extra = {}
+    if args.day is not None:
+        if "day" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not take --day")
+        extra["day"] = args.day
+    result = job(spark, args.data_dir, **extra)
     if args.out:
         writer = result.write.mode("overwrite").format(args.format)
         if args.format == "csv":
