@@ -7,26 +7,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlens.functions.time import bucket_start, event_time, seconds_between
-from auditlens.sources.raw_logs import decode_log_bodies
+from auditlens.sources.raw_logs import KEY_FOLDER_PATTERN, decode_log_bodies
 from auditlens.schema import EVENT_COLUMNS
 
 
+def key_day(log_key: F.Column) -> F.Column:
+    """The ``yyyy/MM/dd`` folder inside an object key; fixed for the object,
+    unlike the day a notification may carry."""
+    return F.regexp_extract(log_key, KEY_FOLDER_PATTERN, 2)
+
+
 def _new_first_notifications(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
     """This batch's keys not seen in earlier batches, with their earliest notification.
 
-    Seen keys are stored partitioned by the object's day folder, and a key's
-    notifications always name the same folder, so only the folders present
-    in this batch are read back.
+    Seen keys are stored partitioned by the day folder inside the key, which
+    never changes for an object (a repeated notification may name another
+    day), so only the key days present in this batch are read back.
     """
     spark = batch.sparkSession
-    firsts = batch.groupBy("log_key").agg(
-        F.min_by(F.struct("region", "dt", "delivered_at"), "delivered_at").alias("_f")
-    ).select("log_key", "_f.region", "_f.dt", "_f.delivered_at")
-    days = [r["dt"] for r in firsts.select("dt").distinct().collect()]
+    firsts = (
+        batch.groupBy("log_key")
+        .agg(F.min_by(F.struct("region", "dt", "delivered_at"), "delivered_at").alias("_f"))
+        .select("log_key", "_f.region", "_f.dt", "_f.delivered_at", key_day(F.col("log_key")).alias("key_day"))
+    )
+    days = [r["key_day"] for r in firsts.select("key_day").distinct().collect()]
     try:
         earlier = (
             spark.read.parquet(seen_root)
-            .where((F.col("batch_id") < batch_id) & F.col("dt").isin(*days))
+            .where((F.col("batch_id") < batch_id) & F.col("key_day").isin(*days))
             .select("log_key")
         )
     except Exception:  # nothing recorded yet
@@ -66,7 +74,7 @@ def delivery_lag_monitor(
         new = new.withColumn("arrival_bucket", bucket_start("delivered_at", bucket_seconds)).withColumn(
             "arrival_day", F.date_format(F.col("arrival_bucket"), "yyyy-MM-dd")
         )
-        new.write.mode("overwrite").partitionBy("dt", "arrival_day").parquet(f"{state}/batch_id={batch_id}")
+        new.write.mode("overwrite").partitionBy("key_day", "arrival_day").parquet(f"{state}/batch_id={batch_id}")
         touched = [r["arrival_day"] for r in new.select("arrival_day").distinct().collect()]
         if not touched:
             return
@@ -112,11 +120,11 @@ def ingest_new_files(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = _new_first_notifications(batch, f"{table}/keys", batch_id).select("log_key", "dt")
-        new.write.mode("overwrite").partitionBy("dt").parquet(f"{table}/keys/batch_id={batch_id}")
-        days = [r["dt"] for r in new.select("dt").distinct().collect()]
+        new = _new_first_notifications(batch, f"{table}/keys", batch_id).select("log_key", "key_day")
+        new.write.mode("overwrite").partitionBy("key_day").parquet(f"{table}/keys/batch_id={batch_id}")
+        days = [r["key_day"] for r in new.select("key_day").distinct().collect()]
         new = new.select("log_key")
-        # An object's rows sit in its own day folder, so only those days are read.
+        # An object's rows carry its own folder day, so only those days are read.
         day_events = events.where(F.col("dt").isin(*days))
         recs = day_events.join(new, "log_key", "left_semi").select(*EVENT_COLUMNS).unionByName(
             decode_log_bodies(bodies.join(new, "log_key", "left_semi")).select(*EVENT_COLUMNS)
