@@ -61,7 +61,9 @@ def delivery_lag_monitor(
     """Objects, records and worst lag per region and arrival bucket, kept current.
 
     Only a key's first notification counts and only keys with trail rows are
-    monitored. Each batch records its new keys under ``batch_id=<n>`` and
+    monitored. The feed is read in arrival order, so the first notification
+    of a key in the feed is its earliest (within a batch the earliest is
+    taken). Each batch records its new keys under ``batch_id=<n>`` and
     rebuilds the arrival days it touched from all recorded keys.
     """
     # Per-key row counts and latest times are computed once and kept for the
