@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions.identity import principal
-from auditlens.functions.json import is_json_object, is_valid_json, json_string
+from auditlens.functions.json import is_json_object, is_valid_json, json_string, parsed, variant_scalar
 from auditlens.functions.time import (
     bucket_start,
     dt_date,
@@ -436,3 +436,46 @@ def principal_first_seen(events: DataFrame) -> DataFrame:
         _long(F.countDistinct("dt")).alias("days"),
         F.min(F.struct("t", "eventId", "eventName"))["eventName"].alias("first_event"),
     )
+
+
+# Managed policies that grant broad control, compared without case.
+PRIVILEGED_POLICY_NAMES = ("administratoraccess", "poweruseraccess", "iamfullaccess")
+
+
+def policy_grant_summary(events: DataFrame) -> DataFrame:
+    """Daily permission grants per policy, with targets, actors, failures and a flag
+    for broad managed policies.
+
+    Policy ARNs arrive in mixed case (``administratoraccess``), which
+    case-sensitive checks miss, so they are grouped lower-cased; grants without
+    a policy ARN (inline policies, group membership) form the NULL group.
+    """
+    from auditlens.operators.detections import GRANT_NAMES
+
+    rp = parsed("requestParameters")
+    e = events.where(
+        (F.col("eventSource") == "iam.amazonaws.com") & F.col("eventName").isin(*GRANT_NAMES)
+    ).select(
+        "dt",
+        F.lower(variant_scalar(rp, "policyArn")).alias("policy"),
+        F.coalesce(
+            variant_scalar(rp, "userName"), variant_scalar(rp, "roleName"), variant_scalar(rp, "groupName")
+        ).alias("target"),
+        principal().alias("actor"),
+        "errorCode",
+    )
+    name = F.substring_index(F.col("policy"), "/", -1)
+    return e.groupBy("dt", "policy").agg(
+        F.count(F.lit(1)).alias("grants"),
+        _long(F.countDistinct("target")).alias("targets"),
+        _long(F.countDistinct("actor")).alias("actors"),
+        F.count("errorCode").alias("failed"),
+    ).select(
+        "dt",
+        "policy",
+        "grants",
+        "targets",
+        "actors",
+        "failed",
+        F.coalesce(name.isin(*PRIVILEGED_POLICY_NAMES), F.lit(False)).alias("privileged"),
+    )

@@ -135,6 +135,10 @@ def top_apis_per_principal(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.top_apis_per_principal(_events(spark, data_dir))
 
 
+def policy_grant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.policy_grant_summary(_events(spark, data_dir))
+
+
 def principal_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.principal_first_seen(_events(spark, data_dir))
 
