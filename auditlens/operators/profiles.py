@@ -1,8 +1,9 @@
 """Grouped profiles of trail activity: volumes, breadth, errors and data quality.
 
-All of these are single-pass aggregations. Counts and min/max combine map-side
-before the shuffle, so a hot caller (an automation user making a tenth of all
-calls) never lands whole in one task. Distinct counts over small vocabularies
+Most of these are single-pass aggregations; the repeat checks first find
+candidates with a narrow count and compare whole rows only for those. Counts
+and min/max combine map-side before the shuffle, so a hot caller (an
+automation user making a tenth of all calls) never lands whole in one task. Distinct counts over small vocabularies
 (API names, services) use ``size(collect_set)``, which also combines map-side;
 distinct counts over open-ended values (principals, addresses) use
 ``countDistinct``, which Spark plans as an exact two-level aggregation.
