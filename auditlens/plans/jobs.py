@@ -375,6 +375,11 @@ def alert_rollup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_rollup_daily(alerts.alert_feed(_events(spark, data_dir)))
 
 
+def principal_alert_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and principal, alerts by severity, detections fired and a weighted triage score."""
+    return alerts.principal_alert_score(alerts.alert_feed(_events(spark, data_dir)))
+
+
 def merge_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every day, then rerun the latest days, into a fresh durable table."""
     events = _events(spark, data_dir)
