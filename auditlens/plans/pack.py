@@ -89,9 +89,13 @@ def detect_day(
     out_root: str,
     day: str | None = None,
     detections=DETECTIONS,
+    scanned_bytes: int | None = None,
 ) -> DataFrame:
     """Run the pack on one ``yyyy/MM/dd`` day (default: today, UTC).
 
+    Bytes scanned come from the delivery notifications of the day's objects,
+    or from ``scanned_bytes`` when the caller measured the objects it read.
+
     The day's rows are read once, narrowed to the rows and columns some
     detection can use, and kept for all six detections. Each
     detection writes ``<out_root>/<yyyy-MM-dd>/<name>.csv`` (a header-only file
@@ -102,8 +106,11 @@ def detect_day(
     day_all = events.where(F.col("dt") == day)
     day_events = detection_rows(day_all).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scanned = bytes_scanned(day_all.select("dt", "log_key"), deliveries).collect()
-        total_bytes = scanned[0]["bytes_scanned"] if scanned else 0
+        if scanned_bytes is not None:
+            total_bytes = scanned_bytes
+        else:
+            scanned = bytes_scanned(day_all.select("dt", "log_key"), deliveries).collect()
+            total_bytes = scanned[0]["bytes_scanned"] if scanned else 0
         rows = []
         for d in detections:
             try:
@@ -184,3 +191,24 @@ def _day_by_day(spark: SparkSession, detection, events: DataFrame, out_root: str
             log.warning("detection %s failed for %s: %s", detection.name, day, exc)
             results.append((day, None))
     return spark.createDataFrame(results, "dt string, rows_found long")
+
+
+def detect_day_from_raw(
+    spark: SparkSession, root: str, regions, out_root: str, day: str | None = None, detections=DETECTIONS
+) -> DataFrame:
+    """Run the pack on one day straight from its gzip log folders under ``root``
+    (``<root>/<region>/<yyyy>/<MM>/<dd>/``); bytes scanned are the sizes of the
+    objects read. Missing folders are skipped."""
+    from auditlens.schema import EVENT_SCHEMA
+    from auditlens.sources import raw_logs
+
+    day = day or today_utc()
+    folders = raw_logs.existing_folders(spark, raw_logs.day_folders(root, regions, [day]))
+    if folders:
+        files = raw_logs.read_log_files(spark, folders)
+        total = files.agg(F.sum("object_bytes")).first()[0] or 0
+        events = raw_logs.decode_log_bodies(files)
+    else:
+        total = 0
+        events = spark.createDataFrame([], EVENT_SCHEMA)
+    return detect_day(spark, events, None, out_root, day, detections, scanned_bytes=int(total))

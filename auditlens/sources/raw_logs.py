@@ -117,7 +117,7 @@ def _key_from_path(path: Column) -> Column:
 
 
 def read_log_files(spark: SparkSession, paths: str | Sequence[str], file_pattern: str = "*.json.gz") -> DataFrame:
-    """(log_key, body) of gzip JSON log files; each file is one object.
+    """(log_key, body, object_bytes) of gzip JSON log files; each file is one object.
 
     ``paths`` are files or folders; folders are searched recursively for
     names matching ``file_pattern``. Recursive listing of folders is far
@@ -131,7 +131,11 @@ def read_log_files(spark: SparkSession, paths: str | Sequence[str], file_pattern
         .option("pathGlobFilter", file_pattern)
         .text(paths)
     )
-    return raw.select(_key_from_path(F.col("_metadata.file_path")).alias("log_key"), F.col("value").alias("body"))
+    return raw.select(
+        _key_from_path(F.col("_metadata.file_path")).alias("log_key"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_size").alias("object_bytes"),
+    )
 
 
 def read_logs(spark: SparkSession, paths: str | Sequence[str], file_pattern: str = "*.json.gz") -> DataFrame:

@@ -166,3 +166,30 @@ def test_backfill_reports_a_failing_day_and_runs_the_rest(spark, sf0001, workdir
         if det == "bucket_weakening" or day != bad_day:
             assert r.status == "SUCCEEDED"
             assert r.rows_found == by[("bucket_weakening", day)].rows_found
+
+
+def test_day_pack_from_raw_folders(spark, sf0001, workdir):
+    from auditlens.plans import pack
+
+    bodies = tables.log_bodies(spark, sf0001)
+    day = raw_logs.decode_log_bodies(bodies).agg(F.min("dt")).first()[0]
+    raw_root = os.path.join(workdir, "raw")
+    for row in bodies.collect():
+        if f"/{day}/" not in row.log_key:
+            continue
+        path = os.path.join(raw_root, row.log_key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with gzip.open(path, "wt") as f:
+            f.write(row.body)
+    trail_root = os.path.join(raw_root, os.path.dirname(os.path.dirname(os.path.dirname(os.path.dirname(
+        os.path.dirname(bodies.first().log_key))))))
+    got = {r.detection: r for r in pack.detect_day_from_raw(
+        spark, trail_root, ["us-east-1", "ap-southeast-2"], os.path.join(workdir, "out"), day).collect()}
+    decoded = raw_logs.decode_log_bodies(bodies).where(F.col("dt") == day)
+    from auditlens.operators.detections import DETECTIONS
+
+    for d in DETECTIONS:
+        assert got[d.name].status == "SUCCEEDED"
+        assert got[d.name].rows_found == d.run(decoded).count()
+    sizes = sum(os.path.getsize(os.path.join(r, f)) for r, _, fs in os.walk(raw_root) for f in fs)
+    assert got["account_creation"].bytes_scanned == sizes
