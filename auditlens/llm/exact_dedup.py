@@ -14,11 +14,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm.tables import saved
+from auditlens.llm.tables import hash_filter, passes, saved
 from auditlens.session import fresh_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, in stores that are closed after each batch and take no space ahead of their data.
+STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -43,8 +47,9 @@ def remember(arrived: DataFrame, folder: str, state: str) -> None:
     later call, also after a failure, goes on where the last one ended.
     """
     spark = arrived.sparkSession
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STORE}
+    for key, value in STORE.items():
+        spark.conf.set(key, value)
     try:
         entries = (
             spark.readStream.schema(arrived.schema).parquet(folder).groupBy("digest")
@@ -53,10 +58,11 @@ def remember(arrived: DataFrame, folder: str, state: str) -> None:
         stream = entries.writeStream.outputMode("update").format("noop").option("checkpointLocation", state)
         stream.trigger(availableNow=True).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def remembered(spark: SparkSession, state: str) -> DataFrame:
@@ -84,7 +90,8 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     seen = saved(remembered(spark, state).where("copies > 1"), "hits")
 
     # Copies of one text leave one row per task, so a text that fills a third of the table is no burden.
-    hits = documents.join(seen.select("digest"), "digest", "left_semi")
+    repeated = hash_filter(seen.select(F.xxhash64("digest").alias("hash")), "hash")
+    hits = documents.withColumn("hash", F.xxhash64("digest")).where(passes("hash", repeated)).join(seen.select("digest"), "digest", "left_semi")
     same = F.min("text") == F.max("text")
     clashes = saved(hits.groupBy("digest").agg(same.alias("same")).where("not same").select("digest"), "clashes")
     result = arrived.join(seen, "digest", "left")

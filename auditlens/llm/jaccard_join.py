@@ -31,7 +31,7 @@ COUNTERS = 20
 #: Standard deviations by which a counter stands out when it holds a frequent shingle.
 STANDS_OUT = 5
 WORDS = 8
-SET = f"struct<set_id: bigint, n: int, signatures: array<bigint>, {', '.join(f's{i}: bigint' for i in range(WORDS))}>"
+SET = f"struct<set_id: bigint, n: int, signatures: array<bigint>, wide: array<bigint>, {', '.join(f's{i}: bigint' for i in range(WORDS))}>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -98,18 +98,41 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.concatenate(found)
 
 
+def _odd(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` classes of shingles whether the set has an odd number of them.
+
+    Two sets differ in at least as many shingles as their sketches differ in places.
+    """
+    return np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+
+
+def parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    return np.packbits(_odd(shingles, bits).astype(np.uint8)).view(np.int64)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """Least number of shingles in which two sets differ, by their sketches; the longer one is folded to the length of the other."""
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
+
+
 def _described(texts: pa.Array, frequent: np.ndarray, width: int, percent: int) -> pa.Array:
-    ids, sizes, found, counts = [], [], [], [0]
+    ids, sizes, found, counts, wide = [], [], [], [0], []
     sketches = np.zeros((len(texts), 64 * WORDS), np.uint8)
     for i, shingles in enumerate(shingle_sets(texts, width)):
         ids.append(xxhash.xxh3_64_intdigest(shingles.tobytes()))
         sizes.append(len(shingles))
         found.append(signatures(shingles, frequent, percent))
         counts.append(counts[-1] + len(found[-1]))
-        sketches[i] = np.bincount((shingles & np.uint64(64 * WORDS - 1)).astype(np.int64), minlength=64 * WORDS) & 1
+        wide.append(parities(shingles, 64 << (len(shingles) // 32).bit_length()))
+        sketches[i] = _odd(shingles, 64 * WORDS)
+    ends = np.cumsum([0, *map(len, wide)]).astype(np.int32)
     packed = np.packbits(sketches, axis=1).view(np.int64)
     flat = np.concatenate(found) if found else np.zeros(0, np.uint64)
     columns = {"set_id": np.array(ids, np.uint64).view(np.int64), "n": pa.array(sizes, pa.int32()), "signatures": pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(flat.view(np.int64)))}
+    columns["wide"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(wide) if wide else np.zeros(0, np.int64)))
     return text.struct(columns | {f"s{i}": np.ascontiguousarray(packed[:, i]) for i in range(WORDS)})
 
 
@@ -132,8 +155,20 @@ def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return saved(docs.select("doc_id", _place().alias("place"), describe("text").alias("set")).select("doc_id", "place", "set.*"), "sets")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``, ``place_a``, ``place_b``) whose sets are similar, as links ``a``, ``b``."""
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``, ``place_a``, ``place_b``) whose sets are similar, as links ``a``, ``b``.
+
+    Long texts fill the short sketch, so sketches as long as the sets are compared first.
+    """
+
+    @arrow_udf("bigint")
+    def difference(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([least_difference(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b, strict=True)], pa.int64())
+
+    sketches = (nodes.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}")) for x in "ab")
+    near = pairs.join(next(sketches), "a").join(next(sketches), "b").withColumn("differ", difference("wide_a", "wide_b"))
+    most = (F.col("n_a") + F.col("n_b") - F.col("differ")) / 2
+    pairs = saved(near.where(_similar(most, F.col("n_a"), F.col("n_b"), percent)).select(pairs.columns), "pairs")
 
     @arrow_udf("array<bigint>")
     def shingled(texts: pa.Array) -> pa.Array:
@@ -157,8 +192,8 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     comparisons a set, while no link between groups is missed.
     """
     sketch = [f"s{i}" for i in range(WORDS)]
-    nodes = sets.where("n > 0").groupBy("set_id").agg(F.min(F.struct("place", "n", *sketch)).alias("set"), F.first("signatures").alias("signatures"))
-    nodes = saved(nodes.select("set_id", "set.*", "signatures"), "nodes")
+    nodes = sets.where("n > 0").groupBy("set_id").agg(F.min(F.struct("place", "n", *sketch)).alias("set"), F.first("signatures").alias("signatures"), F.first("wide").alias("wide"))
+    nodes = saved(nodes.select("set_id", "set.*", "signatures", "wide"), "nodes")
     shared = nodes.select(F.explode("signatures").alias("signature")).groupBy("signature").count().where("count > 1")
     live = nodes.select(F.explode("signatures").alias("signature"), "set_id", "place", "n", *sketch).where(passes("signature", hash_filter(shared, "signature")))
     live = saved(live.withColumn("component", F.col("set_id")), "members")
@@ -173,7 +208,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         ends = F.array_sort(F.array(F.struct("set_id", "place"), F.struct("p.set_id", "p.place")))
         pairs = saved(near.select(ends.alias("e")).distinct().selectExpr("e[0].set_id a", "e[1].set_id b", "e[0].place place_a", "e[1].place place_b"), "pairs")
         if not pairs.isEmpty():
-            new = _verified(pairs, docs, width, percent)
+            new = _verified(pairs, nodes, docs, width, percent)
             links = saved(new if links is None else links.unionByName(new), "links")
             found = components(links)
         left = live.join(pivots.select("signature", F.col("p.set_id").alias("set_id")), ["signature", "set_id"], "left_anti")
