@@ -4,7 +4,8 @@
 
 ``DATA_DIR`` holds the trail tables as Parquet datasets. Without ``--out``
 the first rows are shown; with it the whole result is written there. Under
-``spark-submit`` the cluster's own session settings apply.
+``spark-submit`` the cluster's own session settings apply. The exit status is 1
+when a detection of the pack failed.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     parser.add_argument("--day", default=None, help="yyyy/MM/dd, for jobs that run one day (detect_day)")
+    parser.add_argument("--findings", default=None, help="folder for findings files (detect_day, detect_backfill)")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master) if args.master else build_session_from_submit()
@@ -44,7 +46,11 @@ def main(argv: list[str] | None = None) -> int:
         if "day" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} does not take --day")
         extra["day"] = args.day
-    result = job(spark, args.data_dir, **extra)
+    if args.findings is not None:
+        if "findings" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not take --findings")
+        extra["findings"] = args.findings
+    result = job(spark, args.data_dir, **extra).persist()
     if args.out:
         writer = result.write.mode("overwrite").format(args.format)
         if args.format == "csv":
@@ -52,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
         writer.save(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    failed = "status" in result.columns and not result.where("status = 'FAILED'").isEmpty()
+    return 1 if failed else 0
 
 
 def build_session_from_submit():

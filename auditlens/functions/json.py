@@ -22,8 +22,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parsed(json_text: Column | str) -> Column:
-    """Strictly parsed variant of a JSON text column; NULL when not valid JSON."""
-    return F.try_parse_json(_col(json_text))
+    """Strictly parsed variant of a JSON text column; NULL when not valid JSON.
+
+    The parser stops at the end of the first value and ignores what follows.
+    So the text is parsed inside an array, which must then have one element,
+    and inside an object: no text can close both early.
+    """
+    text = _col(json_text)
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(inside, "$[1]", "variant").isNull()
+    closed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & closed, F.try_variant_get(inside, "$[0]", "variant"))
 
 
 def json_scalar(json_text: Column | str, key: str) -> Column:

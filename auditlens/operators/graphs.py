@@ -19,7 +19,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def creation_chains(lifecycle: DataFrame, max_rounds: int = 64) -> DataFrame:
+def creation_chains(lifecycle: DataFrame) -> DataFrame:
     """Follow each user's creator while the creator is itself a created user.
 
     Pointer jumping: every round, a node not yet at a root jumps to its
@@ -42,9 +42,7 @@ def creation_chains(lifecycle: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     state = _cut(state)
-    for _ in range(max_rounds):
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
+    while not state.where(~F.col("done")).isEmpty():
         s = state.alias("s")
         t = state.alias("t")
         j = s.join(t, F.col("s.target") == F.col("t.node"), "left")
@@ -97,11 +95,12 @@ def assumption_edges(events: DataFrame) -> DataFrame:
     )
 
 
-def role_assumption_paths(events: DataFrame, max_rounds: int = 64) -> DataFrame:
+def role_assumption_paths(events: DataFrame) -> DataFrame:
     """Roles each IAM user can reach through chains of observed assumptions, with the
-    fewest hops. Breadth-first, one join per hop; a pair is final the first
-    round it is reached."""
-    edges = assumption_edges(events)
+    fewest hops. Breadth-first, one join per hop, until a hop reaches nothing
+    new; a pair is final the first round it is reached. The events are read
+    once, for the edges."""
+    edges = _cut(assumption_edges(events))
     role_edges = edges.where(F.col("src_kind") == "role").select(
         F.col("src").alias("_from"), F.col("dst").alias("_to")
     )
@@ -112,15 +111,12 @@ def role_assumption_paths(events: DataFrame, max_rounds: int = 64) -> DataFrame:
         .withColumn("hops", F.lit(1).cast("long"))
     )
     frontier = reached
-    for _ in range(max_rounds):
+    while not frontier.isEmpty():
         step = (
             frontier.join(role_edges, frontier["role_name"] == role_edges["_from"])
             .select("origin_user", F.col("_to").alias("role_name"), (F.col("hops") + 1).alias("hops"))
             .distinct()
         )
-        new = _cut(step.join(reached, ["origin_user", "role_name"], "left_anti"))
-        if new.limit(1).count() == 0:
-            break
-        reached = _cut(reached.unionByName(new))
-        frontier = new
+        frontier = _cut(step.join(reached, ["origin_user", "role_name"], "left_anti"))
+        reached = _cut(reached.unionByName(frontier))
     return reached

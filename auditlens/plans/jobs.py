@@ -367,7 +367,7 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = alerts.alert_feed(_events(spark, data_dir))
     path = fresh_folder(spark, "alert-feed")
     alerts.write_alert_feed(feed, path)
-    return spark.read.parquet(path).select(*alerts.ALERT_COLUMNS)
+    return spark.read.schema(feed.schema).parquet(path).select(*alerts.ALERT_COLUMNS)
 
 
 def alert_rollup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,26 +404,25 @@ def write_findings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-def detect_day(spark: SparkSession, data_dir: str, day: str = "2026/09/19") -> DataFrame:
-    """Run the pack on one ``yyyy/MM/dd`` day, write its findings files under a fresh
-    folder and report rows and bytes per detection (``pack.detect_day`` defaults to
-    today in UTC)."""
+def detect_day(spark: SparkSession, data_dir: str, day: str | None = None, findings: str | None = None) -> DataFrame:
+    """Run the pack on one ``yyyy/MM/dd`` day, today in UTC by default, write its findings
+    files under the folder ``findings`` and report rows and bytes per detection."""
     return pack.detect_day(
         spark,
         _events(spark, data_dir),
         tables.log_deliveries(spark, data_dir),
-        fresh_folder(spark, "findings-day"),
+        findings or fresh_folder(spark, "findings-day"),
         day,
     )
 
 
-def detect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the pack for every day of ``events``."""
+def detect_backfill(spark: SparkSession, data_dir: str, findings: str | None = None) -> DataFrame:
+    """Run the pack for every day of ``events`` and write the files under the folder ``findings``."""
     return pack.detect_backfill(
         spark,
         _events(spark, data_dir),
         tables.log_deliveries(spark, data_dir),
-        fresh_folder(spark, "findings-backfill"),
+        findings or fresh_folder(spark, "findings-backfill"),
     )
 
 
@@ -435,7 +434,7 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = flatten.flatten_events(_events(spark, data_dir))
     path = fresh_folder(spark, "flat-events")
     flatten.write_flat(flat, path)
-    return spark.read.parquet(path).select(*flat.columns)
+    return spark.read.schema(flat.schema).parquet(path).select(*flat.columns)
 
 
 def quarantine_bad_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,17 +9,14 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("auditlens.operators", "auditlens.plans", "auditlens.sinks", "auditlens.sources", "auditlens.streaming")
+_PACKAGES = ("auditlens.operators", "auditlens.plans", "auditlens.sources", "auditlens.streaming")
 
 # Jobs whose result is, by definition, another job's result.
 _SAME_RESULT = {
-    "merge_findings": "alert_feed",
     "stream_account_creation": "account_creation",
     "stream_bucket_weakening": "bucket_weakening",
     "stream_discovery_burst": "discovery_burst",
-    "stream_auth_anomalies": "auth_anomalies",
     "stream_logging_impairment": "logging_impairment",
-    "stream_privilege_escalation": "privilege_escalation",
 }
 
 

@@ -22,7 +22,6 @@ from auditlens.schema import (
     RAW_RECORD_SCHEMA,
     RAW_RESOURCES,
     TLS_DETAILS,
-    USER_IDENTITY,
 )
 
 ENVELOPE_SCHEMA = T.StructType([T.StructField("Records", T.ArrayType(T.StringType()), True)])
@@ -38,10 +37,6 @@ def records(bodies: DataFrame) -> DataFrame:
     return env.select("log_key", F.posexplode("_env.Records").alias("record_index", "record"))
 
 
-def _variant_kind(record: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(record), f"$.{key}", "variant"))
-
-
 def decode_records(recs: DataFrame) -> DataFrame:
     """Turn raw record text into rows of the event table's schema.
 
@@ -50,8 +45,7 @@ def decode_records(recs: DataFrame) -> DataFrame:
     request and response objects stay JSON text. ``region`` and ``dt`` come
     from the object key's folder.
     """
-    r = recs.select("log_key", F.from_json("record", RAW_RECORD_SCHEMA).alias("r"), "record")
-    ui_is_object = _variant_kind(F.col("record"), "userIdentity").startswith("OBJECT")
+    r = recs.select("log_key", F.from_json("record", RAW_RECORD_SCHEMA).alias("r"))
     resources = F.transform(
         F.from_json(F.col("r.resources"), RAW_RESOURCES),
         lambda x: F.struct(x["ARN"].alias("arn"), x["accountId"].alias("accountId"), x["type"].alias("type")),
@@ -59,7 +53,6 @@ def decode_records(recs: DataFrame) -> DataFrame:
     cols = {
         "eventId": F.col("r.eventID"),
         "requestId": F.col("r.requestID"),
-        "userIdentity": F.when(ui_is_object, F.from_json(F.col("r.userIdentity"), USER_IDENTITY)),
         "resources": resources,
         "tlsDetails": F.from_json(F.col("r.tlsDetails"), TLS_DETAILS),
         "region": F.regexp_extract("log_key", KEY_FOLDER_PATTERN, 1),

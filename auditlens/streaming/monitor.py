@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlens.functions.time import bucket_start, event_time, seconds_between
-from auditlens.sources.raw_logs import KEY_FOLDER_PATTERN, decode_log_bodies
+from auditlens.sources.raw_logs import KEY_FOLDER_PATTERN, decode_log_bodies, existing_folders
 from auditlens.schema import EVENT_COLUMNS
 
 
@@ -30,15 +33,15 @@ def _new_first_notifications(batch: DataFrame, seen_root: str, batch_id: int) ->
         .agg(F.min_by(F.struct("region", "dt", "delivered_at"), "delivered_at").alias("_f"))
         .select("log_key", "_f.region", "_f.dt", "_f.delivered_at", key_day(F.col("log_key")).alias("key_day"))
     )
+    if not existing_folders(spark, [seen_root]):
+        return firsts  # nothing recorded yet; any other fault stops the batch
     days = [r["key_day"] for r in firsts.select("key_day").distinct().collect()]
-    try:
-        earlier = (
-            spark.read.parquet(seen_root)
-            .where((F.col("batch_id") < batch_id) & F.col("key_day").isin(*days))
-            .select("log_key")
-        )
-    except Exception:  # nothing recorded yet
-        return firsts
+    recorded = T.StructType([firsts.schema["log_key"], T.StructField("batch_id", T.LongType()), firsts.schema["key_day"]])
+    earlier = (
+        spark.read.schema(recorded).parquet(seen_root)
+        .where((F.col("batch_id") < batch_id) & F.col("key_day").isin(*days))
+        .select("log_key")
+    )
     return firsts.join(earlier, "log_key", "left_anti")
 
 
@@ -51,7 +54,7 @@ def key_stats(events: DataFrame) -> DataFrame:
 
 def delivery_lag_monitor(
     deliveries: DataFrame,
-    events: DataFrame,
+    events: Callable[[], DataFrame],
     state: str,
     sink: str,
     checkpoint: str,
@@ -63,16 +66,15 @@ def delivery_lag_monitor(
     Only a key's first notification counts and only keys with trail rows are
     monitored. The feed is read in arrival order, so the first notification
     of a key in the feed is its earliest (within a batch the earliest is
-    taken). Each batch records its new keys under ``batch_id=<n>`` and
+    taken). Each batch calls ``events`` for the rows there are by then, and
+    records its new keys with their counts under ``batch_id=<n>``. It then
     rebuilds the arrival days it touched from all recorded keys.
     """
-    # Per-key row counts and latest times are computed once and kept for the
-    # life of the query, not re-aggregated for every micro-batch.
-    stats = key_stats(events).persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = _new_first_notifications(batch, state, batch_id).join(stats.select("log_key"), "log_key", "left_semi")
+        new = _new_first_notifications(batch, state, batch_id)
+        new = new.join(key_stats(events().join(new.select("log_key"), "log_key", "left_semi")), "log_key")
         new = new.withColumn("arrival_bucket", bucket_start("delivered_at", bucket_seconds)).withColumn(
             "arrival_day", F.date_format(F.col("arrival_bucket"), "yyyy-MM-dd")
         )
@@ -85,8 +87,7 @@ def delivery_lag_monitor(
         )
         lag = seconds_between("latest_time", "delivered_at")
         rollup = (
-            keys.join(stats, "log_key")
-            .groupBy("region", "arrival_bucket", "arrival_day")
+            keys.groupBy("region", "arrival_bucket", "arrival_day")
             .agg(
                 F.count(F.lit(1)).alias("objects"),
                 F.sum("records").cast("long").alias("records"),
@@ -108,8 +109,8 @@ def delivery_lag_monitor(
 
 def ingest_new_files(
     deliveries: DataFrame,
-    events: DataFrame,
-    bodies: DataFrame,
+    events: Callable[[], DataFrame],
+    bodies: Callable[[], DataFrame],
     table: str,
     checkpoint: str,
     available_now: bool = True,
@@ -117,7 +118,8 @@ def ingest_new_files(
     """Append each newly notified object's records to ``table`` exactly once.
 
     An object's records are its decoded rows plus the records decoded from
-    its raw body. Repeated notifications of an ingested key add nothing; a
+    its raw body. Each batch calls ``events`` and ``bodies`` for the tables as
+    they are then, so objects that arrive after the start are read too. Repeated notifications of an ingested key add nothing; a
     batch replayed after a failure overwrites its own ``batch_id=<n>`` output.
     """
 
@@ -127,9 +129,9 @@ def ingest_new_files(
         days = [r["key_day"] for r in new.select("key_day").distinct().collect()]
         new = new.select("log_key")
         # An object's rows carry its own folder day, so only those days are read.
-        day_events = events.where(F.col("dt").isin(*days))
+        day_events = events().where(F.col("dt").isin(*days))
         recs = day_events.join(new, "log_key", "left_semi").select(*EVENT_COLUMNS).unionByName(
-            decode_log_bodies(bodies.join(new, "log_key", "left_semi")).select(*EVENT_COLUMNS)
+            decode_log_bodies(bodies().join(new, "log_key", "left_semi")).select(*EVENT_COLUMNS)
         )
         recs.write.mode("overwrite").parquet(f"{table}/records/batch_id={batch_id}")
 
