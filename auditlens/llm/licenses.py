@@ -37,11 +37,17 @@ TRIPLE, WINDOW, BAND = 3, 2, 8
 MATCH = [("license", pa.string()), ("template", pa.int32()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]
 
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in lower case without the marks around them, and where each text's words start."""
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words in lower case without the marks around them, where each text's words start, and each word's number in its text.
+
+    Words of marks alone, such as those that begin a comment line, are left out.
+    """
     found, starts = text.words(texts)
     bare = pc.ascii_trim(pc.ascii_lower(found.dictionary), characters=".,;:!?()[]{}<>\"'`*#/|-_=+~$%&")
-    return text.hashes(bare)[text.codes(found)], starts
+    codes = text.codes(found)
+    full = pc.greater(pc.binary_length(bare), 0).to_numpy(zero_copy_only=False)[codes]
+    numbers = np.arange(len(codes)) - np.repeat(starts[:-1], np.diff(starts))
+    return text.hashes(bare)[codes[full]], np.concatenate([[0], np.cumsum(full)])[starts], numbers[full]
 
 
 def winnowed(hashes: np.ndarray) -> set[int]:
@@ -72,7 +78,7 @@ def license_matches(column: Column | str, templates: Sequence[tuple[str, str]] =
     first and last word it spans, counted from 0. Of matches that overlap, the
     one with more words stays. Null and empty texts have none.
     """
-    each, starts = plain_words(pa.array([t for _, t in templates], pa.string()))
+    each, starts, _ = plain_words(pa.array([t for _, t in templates], pa.string()))
     triples, firsts = text.grams(each, starts, TRIPLE)
     index = defaultdict(list)
     for t in range(len(templates)):
@@ -81,15 +87,15 @@ def license_matches(column: Column | str, templates: Sequence[tuple[str, str]] =
     known = np.array(sorted(index), np.uint64)
 
     def scan(texts: pa.Array) -> pa.Array:
-        words, begins = plain_words(texts)
+        words, begins, numbers = plain_words(texts)
         runs, first = text.grams(words, begins, TRIPLE)
         found = [[] for _ in range(len(texts))]
         hits = np.flatnonzero(np.isin(runs, known))
         for at, doc in zip(hits.tolist(), (np.searchsorted(first, hits, "right") - 1).tolist(), strict=True):
             found[doc] += [(t, at - int(first[doc]) - i) for t, i in index[int(runs[at])]]
-        return pa.array([_chosen(own, words[begins[d] : begins[d + 1]]) for d, own in enumerate(found)], pa.list_(pa.struct(MATCH)))
+        return pa.array([_chosen(own, words[begins[d] : begins[d + 1]], numbers[begins[d] : begins[d + 1]]) for d, own in enumerate(found)], pa.list_(pa.struct(MATCH)))
 
-    def _chosen(candidates: list[tuple[int, int]], words: np.ndarray) -> list[dict]:
+    def _chosen(candidates: list[tuple[int, int]], words: np.ndarray, numbers: np.ndarray) -> list[dict]:
         matches, tried = [], {}
         for t, offset in sorted(set(candidates)):
             if offset - tried.get(t, -BAND) < BAND // 2 and t in tried:
@@ -103,7 +109,7 @@ def license_matches(column: Column | str, templates: Sequence[tuple[str, str]] =
         for m in sorted(matches, key=lambda m: (-m[0], -m[1], m[2:])):
             if all(m[3] < k[2] or m[2] > k[3] for k in kept):
                 kept.append(m)
-        return [{"license": templates[t][0], "template": t, "coverage": c, "first_word": b, "last_word": e} for _, c, b, e, t in sorted(kept, key=lambda m: m[2])]
+        return [{"license": templates[t][0], "template": t, "coverage": c, "first_word": int(numbers[b]), "last_word": int(numbers[e])} for _, c, b, e, t in sorted(kept, key=lambda m: m[2])]
 
     @arrow_udf("array<struct<license: string, template: int, coverage: double, first_word: bigint, last_word: bigint>>")
     def matches(texts: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import random
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable
 
@@ -29,6 +30,7 @@ from tokenizers import Tokenizer
 from auditlens.llm import text
 from auditlens.llm.tables import identified, saved
 
+ENCODED_AT_ONCE = 4096
 PIECE = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 Packing = list[tuple[int, ...]]
 
@@ -55,9 +57,13 @@ def _ids(texts: pa.Array, file: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text's ids start. Each distinct word is encoded once."""
     parts, starts = text.parts(texts, between_tokens)
     parts = parts.dictionary_encode()
-    encoded = [e.ids for e in tokenizer(file).encode_batch_fast(parts.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, sizes.sum())
+    words, sizes, flat = parts.dictionary.to_pylist(), array("q"), array("I")
+    for begin in range(0, len(words), ENCODED_AT_ONCE):
+        for encoded in tokenizer(file).encode_batch_fast(words[begin : begin + ENCODED_AT_ONCE], add_special_tokens=False):
+            ids = encoded.ids
+            sizes.append(len(ids))
+            flat.extend(ids)
+    sizes, flat = np.array(sizes, np.int64), np.array(flat, np.uint32)
     begins, codes = np.cumsum(sizes) - sizes, text.codes(parts)
     ends = np.concatenate([[0], np.cumsum(sizes[codes])])
     return flat[np.arange(ends[-1]) + np.repeat(begins[codes] - ends[:-1], sizes[codes])], ends[starts]
