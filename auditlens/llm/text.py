@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,13 +37,17 @@ def data(texts: pa.Array) -> np.ndarray:
 
 
 def slices(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[pa.Array]:
-    """The texts in runs of about ``most`` bytes, so that memory follows the longest text and not the batch."""
+    """The texts in runs of about ``most`` bytes, so that memory follows the longest text and not the batch.
+
+    Memory that a run has freed goes back to the machine before the next one.
+    """
     texts = filled(texts)
     at = bounds(texts)
     start = 0
     while start < len(texts):
         end = max(start + 1, int(np.searchsorted(at, at[start] + most, "right")) - 1)
         yield texts.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
         start = end
 
 
