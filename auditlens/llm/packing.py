@@ -22,6 +22,7 @@ from collections.abc import Iterable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -30,18 +31,57 @@ from tokenizers import Tokenizer
 from auditlens.llm import text
 from auditlens.llm.tables import identified, saved
 
-ENCODED_AT_ONCE = 4096
+#: Token ids of words that a process remembers before it starts afresh.
+REMEMBERED = 3_000_000
 PIECE = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 Packing = list[tuple[int, ...]]
 
 
+class Encoder:
+    """Encodes the parts of texts, and remembers them, as most words come again."""
+
+    def __init__(self, file: str):
+        self.tokenizer = Tokenizer.from_file(file)
+        self.line_end = self.tokenizer.token_to_id("Ċ")
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.flat, self.ends = array("I"), array("q", [0])
+
+    def ids(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all remembered parts in a row, and where there the ids of each of ``parts`` begin and end."""
+        if len(self.flat) > REMEMBERED:
+            self.forget()
+        words = parts.to_pylist()
+        new = pa.array([w for w in words if w not in self.known], pa.string())
+        # Words without white space inside stay the same words in a list with one a line, which is encoded at once.
+        plain = pc.match_substring_regex(new, r"^ ?[^\pZ\pC]+$")
+        listed, others = new.filter(plain).to_pylist(), new.filter(pc.invert(plain)).to_pylist()
+        if listed:
+            ids = np.array(self.tokenizer.encode("\n".join([*listed, ""]), add_special_tokens=False).ids, np.uint32)
+            breaks = np.flatnonzero(ids == self.line_end)
+            self._add(listed, np.delete(ids, breaks), breaks - np.arange(len(breaks)))
+        if others:
+            each = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in others]
+            self._add(others, np.array([i for ids in each for i in ids], np.uint32), np.cumsum([len(ids) for ids in each]))
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        ends = np.array(self.ends)
+        return np.array(self.flat), ends[at], ends[at + 1]
+
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.ends.frombytes((ends + len(self.flat)).astype(np.int64).tobytes())
+        self.flat.frombytes(ids.tobytes())
+
+
 @functools.cache
-def tokenizer(file: str) -> Tokenizer:
-    return Tokenizer.from_file(file)
+def encoder(file: str) -> Encoder:
+    return Encoder(file)
 
 
 def between_tokens(raw: np.ndarray) -> np.ndarray:
-    """Marks places that byte-level BPE always splits at: before a space that begins a word, and between a letter and a comma or full stop.
+    """Marks places that byte-level BPE always splits at: before a space that begins a word, on both sides of a lone line end, and between a letter and a comma or full stop.
 
     Bytes that may begin a Unicode space are left alone.
     """
@@ -50,23 +90,20 @@ def between_tokens(raw: np.ndarray) -> np.ndarray:
     marks[:-1] = (raw[:-1] == 0x20) & visible[1:]
     letter = ((raw | 0x20) >= 0x61) & ((raw | 0x20) <= 0x7A)
     marks[1:] |= ((raw[1:] == 0x2C) | (raw[1:] == 0x2E)) & letter[:-1]
+    alone = np.flatnonzero((raw[1:-1] == 0x0A) & (raw[:-2] > 0x20) & (raw[:-2] < 0x7F) & visible[2:]) + 1
+    marks[alone] = marks[alone + 1] = True
     return marks
 
 
 def _ids(texts: pa.Array, file: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, and where each text's ids start. Each distinct word is encoded once."""
+    """Token ids of all texts in a row, and where each text's ids start."""
     parts, starts = text.parts(texts, between_tokens)
     parts = parts.dictionary_encode()
-    words, sizes, flat = parts.dictionary.to_pylist(), array("q"), array("I")
-    for begin in range(0, len(words), ENCODED_AT_ONCE):
-        for encoded in tokenizer(file).encode_batch_fast(words[begin : begin + ENCODED_AT_ONCE], add_special_tokens=False):
-            ids = encoded.ids
-            sizes.append(len(ids))
-            flat.extend(ids)
-    sizes, flat = np.array(sizes, np.int64), np.array(flat, np.uint32)
-    begins, codes = np.cumsum(sizes) - sizes, text.codes(parts)
-    ends = np.concatenate([[0], np.cumsum(sizes[codes])])
-    return flat[np.arange(ends[-1]) + np.repeat(begins[codes] - ends[:-1], sizes[codes])], ends[starts]
+    flat, begins, ends = encoder(file).ids(parts.dictionary)
+    codes = text.codes(parts)
+    sizes = (ends - begins)[codes]
+    places = np.concatenate([[0], np.cumsum(sizes)])
+    return flat[np.arange(places[-1]) + np.repeat(begins[codes] - places[:-1], sizes)], places[starts]
 
 
 def _pieces(texts: pa.Array, file: str, end: int, most: int) -> pa.Array:
@@ -121,10 +158,13 @@ def child(giver: Packing, taker: Packing, supply: Counter, most: int, chance: ra
     full = sorted(giver, key=sum, reverse=True)[: max(1, len(giver) // 2)]
     chosen = [s for s in full if chance.random() < 0.7]
     for sequence in [*chosen, *sorted(taker, key=sum, reverse=True)[: -max(1, len(taker) // 20)]]:
-        need = Counter(sequence)
-        if all(left[n] >= k for n, k in need.items()):
-            left.subtract(need)
+        for n in sequence:
+            left[n] -= 1
+        if min(map(left.__getitem__, sequence)) >= 0:
             packing.add(list(sequence), most - sum(sequence))
+        else:
+            for n in sequence:
+                left[n] += 1
     for length in sorted(left.elements(), reverse=True):
         packing.best_fit(length)
     return packing.packing()
@@ -140,23 +180,23 @@ def evolve(supply: Counter, settlers: Iterable[Packing], most: int, seed: int, c
 
     It ends early when no packing can have fewer sequences.
     """
-    chance, people = random.Random(seed), list(settlers)
+    chance, people = random.Random(seed), sorted((worth(p), p) for p in settlers)
     lengths = sorted(supply.elements(), reverse=True)
-    while len(people) < size:
-        packing = OpenSequences(most)
-        noise = len(people) * most / 50
-        for length in sorted(lengths, key=lambda n: n + chance.random() * noise, reverse=True):
-            packing.best_fit(length)
-        people.append(packing.packing())
-        if len(people[-1]) == -(-sum(lengths) // most):
-            break
-    people.sort(key=worth)
-    for _ in range(children):
-        if len(people[0]) == -(-sum(lengths) // most):
+    least = -(-sum(lengths) // most)
+    for turn in range(len(people), size + children):
+        if people and people[0][0][0] == least:
             break
-        giver, taker = chance.sample(people, 2)
-        people = sorted([*people, child(giver, taker, supply, most, chance)], key=worth)[:size]
-    return people[0]
+        if turn < size:
+            packing = OpenSequences(most)
+            noise = turn * most / 50
+            for length in sorted(lengths, key=lambda n: n + chance.random() * noise, reverse=True):
+                packing.best_fit(length)
+            new = packing.packing()
+        else:
+            (_, giver), (_, taker) = chance.sample(people, 2)
+            new = child(giver, taker, supply, most, chance)
+        people = sorted([*people, (worth(new), new)])[:size]
+    return people[0][1]
 
 
 def pack_lengths(lengths: DataFrame, most: int, islands: int = 3, epochs: int = 2) -> DataFrame:
