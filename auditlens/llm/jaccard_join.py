@@ -197,7 +197,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     shared = nodes.select(F.explode("signatures").alias("signature")).groupBy("signature").count().where("count > 1")
     live = nodes.select(F.explode("signatures").alias("signature"), "set_id", "place", "n", *sketch).where(passes("signature", hash_filter(shared, "signature")))
     live = saved(live.withColumn("component", F.col("set_id")), "members")
-    links, found, slots = None, None, 8
+    found, slots = None, 8
     while not live.isEmpty():
         slot = F.pmod(F.xxhash64("set_id", F.lit(slots)), F.lit(slots)).alias("slot")
         fields = [c for c in live.columns if c != "signature"]
@@ -208,16 +208,16 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         ends = F.array_sort(F.array(F.struct("set_id", "place"), F.struct("p.set_id", "p.place")))
         pairs = saved(near.select(ends.alias("e")).distinct().selectExpr("e[0].set_id a", "e[1].set_id b", "e[0].place place_a", "e[1].place place_b"), "pairs")
         if not pairs.isEmpty():
-            new = _verified(pairs, nodes, docs, width, percent)
-            links = saved(new if links is None else links.unionByName(new), "links")
-            found = components(links)
+            links = _verified(pairs, nodes, docs, width, percent)
+            # What is connected so far counts as links to the smallest member, so earlier links needn't be followed again.
+            found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
         left = live.join(pivots.select("signature", F.col("p.set_id").alias("set_id")), ["signature", "set_id"], "left_anti")
         if found is not None:
             left = left.join(found.withColumnRenamed("node", "set_id").withColumnRenamed("component", "_new"), "set_id", "left").withColumn("component", F.coalesce("_new", "set_id")).drop("_new")
         left = saved(left.select(live.columns), "members")
         apart = left.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         live = saved(left.join(apart.select("signature"), "signature", "left_semi"), "members")
-        slots *= 8
+        slots *= 32
     return found if found is not None else sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
 
 
