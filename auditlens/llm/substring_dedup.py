@@ -1,17 +1,21 @@
 """Removing passages that several documents share.
 
-A gear hash rolls over the bytes and cuts a text wherever its top bits are
-zero, so the cuts depend on the last few bytes alone: text inserted before a
-passage shifts it but leaves its chunks the same. Chunks are matched by
-digest, each digest's first occurrence stays, and long runs of later
-occurrences are taken out.
+Every run of ``least_words`` words is hashed, wherever it begins. A run that
+occurs earlier is a copy, and all its words are taken out, so a copied passage
+goes from its first word to its last, and none of that length is missed.
+
+To hash only where copies may be, every run is first named by its anchor: the
+few neighbouring words in it with the smallest hash. Equal runs have equal
+anchors, and runs that begin close to each other mostly share one, so anchors
+are few. Only runs whose anchor occurs again are compared.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -19,80 +23,126 @@ from pyspark.sql.functions import arrow_udf
 from auditlens.llm import text
 from auditlens.llm.tables import hash_filter
 
-#: One random number per byte value; the hash of 16 bits remembers 16 bytes.
-GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, np.uint16)
-CHUNK = "array<struct<digest: bigint, start: int, end: int, words: int>>"
+BASE = 0x9E3779B97F4A7C15
+LOW = np.uint64(0xFFFFFFFF)
+
+
+class Runs(NamedTuple):
+    """All runs of a fixed number of words that lie within one text."""
+
+    digest: np.ndarray
+    anchor: np.ndarray  # hash of the run's anchor
+    place: np.ndarray  # number of the anchor's first word
+    word: np.ndarray  # number of the run's first word
+    firsts: np.ndarray  # where each text's runs start
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
 
 
-def cuts(raw: np.ndarray, bits: int = 5) -> np.ndarray:
-    """Marks the bytes where a chunk begins; chunks are 2 ** ``bits`` bytes long on average."""
-    rolled = GEAR[raw]
-    for width in (1, 2, 4, 8):  # doubles the number of bytes that the hash covers
-        rolled[width:] += rolled[:-width] << np.uint16(width)
-    marks = np.zeros(len(raw), bool)
-    marks[1:] = rolled[:-1] >> np.uint16(16 - bits) == 0
-    return marks & (raw & 0xC0 != 0x80)  # only between characters
+def word_runs(texts: pa.Array, least_words: int) -> Runs:
+    found, starts = text.words(texts)
+    words = text.hashes(found.dictionary)[text.codes(found)]
+    firsts = np.concatenate([[0], np.cumsum(np.maximum(np.diff(starts) - least_words + 1, 0))])
+    if not firsts[-1]:
+        return Runs(*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2, firsts)
+    # Sums of word hashes times powers of BASE give the hash of any run in one step.
+    powers, inverse = (np.cumprod(np.full(len(words), b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
 
+    def hashed(n: int) -> np.ndarray:
+        return text.mixed((sums[n:] - sums[:-n]) * inverse[: len(words) - n + 1])
 
-def _chunks(texts: pa.Array, repeated: np.ndarray | None) -> pa.Array:
-    parts, starts = _cut(texts)
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, parts.cast(pa.binary()).to_pylist()), np.uint64, len(parts)).view(np.int64)
-    at, raw = text.bounds(texts), text.data(texts)
-    begins = np.append(text.bounds(parts)[:-1], at[-1]) if len(parts) else np.zeros(1, np.int64)
+    width = 2 * least_words // 3 or 1
+    anchors = hashed(least_words - width + 1)
+    # The low half holds the place, counted down: of equal hashes the last one is taken.
+    chosen = smallest((anchors & ~LOW) | (LOW - np.arange(len(anchors), dtype=np.uint64)), width)
+    at = np.arange(firsts[-1]) + np.repeat(starts[:-1] - firsts[:-1], np.diff(firsts))
+    place = (LOW - (chosen[at] & LOW)).astype(np.int64)
+    return Runs(hashed(least_words)[at], anchors[place], place, at, firsts)
+
+
+def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of every word, and the one after its last, in the texts' data buffer."""
+    at = text.bounds(texts)
+    raw = text.data(texts)[at[0] : at[-1]]
     visible = (raw > 0x20) | (raw < 9) | ((raw > 13) & (raw < 0x20))
-    first = visible.copy()
-    first[1:] &= ~visible[:-1]
-    words = text.sums(first, begins)
-    doc = np.repeat(np.arange(len(texts)), np.diff(starts))
-    keep = np.ones(len(parts), bool) if repeated is None else text.in_filter(digests, repeated)
-    chosen = text.struct({"digest": digests[keep], "start": (begins[:-1] - at[doc])[keep].astype(np.int32), "end": (begins[1:] - at[doc])[keep].astype(np.int32), "words": words[keep].astype(np.int32)})
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[keep], np.arange(len(texts) + 1)).astype(np.int32)), chosen)
+    begins, ends = visible.copy(), visible.copy()
+    begins[1:] &= ~visible[:-1]
+    ends[:-1] &= ~visible[1:]
+    full = at[1:] > at[:-1]
+    for marks, edge in ((begins, at[:-1][full] - at[0]), (ends, at[1:][full] - at[0] - 1)):
+        marks[edge] = visible[edge]
+    return np.flatnonzero(begins) + at[0], np.flatnonzero(ends) + 1 + at[0]
+
 
+def anchors(column: Column | str, least_words: int) -> Column:
+    """Hashes of the anchors of each text's runs of ``least_words`` words."""
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return text.parts(texts, cuts)
+    def found(texts: pa.Array) -> pa.Array:
+        runs = word_runs(texts, least_words)
+        new = np.ones(len(runs.place), bool)
+        new[1:] = runs.place[1:] != runs.place[:-1]
+        counts = np.concatenate([[0], np.cumsum(new)])[runs.firsts]
+        return pa.ListArray.from_arrays(pa.array(counts.astype(np.int32)), pa.array(runs.anchor[new].view(np.int64)))
 
+    @arrow_udf("array<bigint>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        return text.by_slices(found)(texts)
 
-def chunks(column: Column | str, repeated: np.ndarray | None = None) -> Column:
-    """The chunks of each text: digest, first and last byte, and how many words begin in it.
+    return hashes(column)
 
-    With ``repeated``, a filter made by ``hash_filter``, only chunks that may occur again.
+
+def candidate_runs(column: Column | str, least_words: int, repeated: np.ndarray) -> Column:
+    """Each text's runs of ``least_words`` words that may occur again: digest, first byte and the one after the last.
+
+    ``repeated`` is a filter made by ``hash_filter`` of the anchors that occur more than once.
     """
 
-    @arrow_udf(CHUNK)
-    def cut(texts: pa.Array) -> pa.Array:
-        return text.by_slices(lambda part: _chunks(part, repeated))(texts)
+    def found(texts: pa.Array) -> pa.Array:
+        runs = word_runs(texts, least_words)
+        keep = text.in_filter(runs.anchor, repeated)
+        counts = np.concatenate([[0], np.cumsum(keep)])[runs.firsts]
+        begins, ends = word_bounds(texts)
+        word, base = runs.word[keep], np.repeat(text.bounds(texts)[:-1], np.diff(counts))
+        start, end = begins[word] - base, ends[word + least_words - 1] - base
+        each = text.struct({"digest": runs.digest[keep].view(np.int64), "start": start.astype(np.int32), "end": end.astype(np.int32)})
+        return pa.ListArray.from_arrays(pa.array(counts.astype(np.int32)), each)
+
+    @arrow_udf("array<struct<digest: bigint, start: int, end: int>>")
+    def runs(texts: pa.Array) -> pa.Array:
+        return text.by_slices(found)(texts)
 
-    return cut(column)
+    return runs(column)
 
 
-def long_runs(copies: list[dict], least_words: int) -> list[tuple[int, int]]:
-    """Byte ranges of neighbouring chunks that together begin at least ``least_words`` words."""
-    runs: list[list[int]] = []
-    for c in sorted(copies, key=lambda c: c["start"]):
-        if runs and runs[-1][1] == c["start"]:
-            runs[-1][1] = c["end"]
-            runs[-1][2] += c["words"]
-        else:
-            runs.append([c["start"], c["end"], c["words"]])
-    return [(start, end) for start, end, words in runs if words >= least_words]
+def joined(spans: np.ndarray) -> list[tuple[int, int]]:
+    """Byte ranges that the spans cover together; a span has its start in the high half and its end in the low one."""
+    spans = np.sort(spans)
+    starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+    new = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    return list(zip(starts[np.append(0, new)].tolist(), ends[np.append(new - 1, -1)].tolist(), strict=True))
 
 
-def _without(texts: pa.Array, copies: pa.Array, least_words: int) -> pa.Array:
+def _without(texts: pa.Array, copies: pa.Array) -> pa.Array:
     left, spans = [], []
     for value, found in zip(texts, copies, strict=True):
-        runs = long_runs(found.as_py(), least_words) if found.is_valid and value.is_valid else []
-        raw, at, kept, gone = value.as_buffer().to_pybytes() if runs else b"", 0, [], []
-        for start, end in runs:
-            # Words that only begin or end inside the run stay whole.
-            while start < end and start and not raw[start - 1 : start].isspace():
+        ranges = joined(found.values.to_numpy()) if found.is_valid else []
+        raw, at, kept, gone = value.as_buffer().to_pybytes() if ranges else b"", 0, [], []
+        for start, end in ranges:
+            while raw[start : start + 1].isspace():
                 start += 1
-            while end > start and end < len(raw) and not raw[end : end + 1].isspace():
-                end -= 1
             kept.append(raw[at:start])
             gone.append({"start": start, "end": end})
             at = end
-        left.append(b"".join([*kept, raw[at:]]).decode() if runs else value.as_py())
+        left.append(b"".join([*kept, raw[at:]]).decode() if ranges else value.as_py())
         spans.append(gone)
     return text.struct({"text": pa.array(left, pa.string()), "removed": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))})
 
@@ -100,26 +150,30 @@ def _without(texts: pa.Array, copies: pa.Array, least_words: int) -> pa.Array:
 def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed``: their byte ranges in the old text.
 
-    A passage counts as repeated when a run of chunks with ``least_words`` words
-    or more occurs earlier, in the order of ``doc_id`` (null first), file and
-    place; that first occurrence stays. ``docs`` must be read straight from
-    files. Null texts stay null, other columns stay as they are; a column named
-    ``removed`` is replaced. Of equal rows the first keeps its text.
+    A passage is repeated when its words, ``least_words`` or more, occur in the
+    same order earlier, by ``doc_id`` (null first), file and place; that first
+    occurrence stays. White space between words may differ. ``docs`` must be
+    read straight from files. Null texts stay null, other columns stay as they
+    are; a column named ``removed`` is replaced. Of equal rows the first keeps
+    its text.
     """
     place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_position")]
-    digests = docs.select(F.explode(chunks("text")["digest"]).alias("digest"))
-    repeated = hash_filter(digests.groupBy("digest").count().where("count > 1"), "digest")
-    candidates = docs.select("doc_id", *place, F.inline(chunks("text", repeated)))
-    order = F.struct("doc_id", "_file", "_position", "start")
+    named = docs.select(F.explode(anchors("text", least_words)).alias("anchor"))
+    repeated = hash_filter(named.groupBy("anchor").count().where("count > 1"), "anchor")
+    candidates = docs.select("doc_id", *place, F.inline(candidate_runs("text", least_words, repeated)))
+    order = F.struct("doc_id", "_file", "_position", "start", "end")
     first = candidates.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("count")).where("count > 1").drop("count")
+    # Where a text repeats itself without a gap, a copy begins after the words that stay.
+    same = (F.col("first._file") == F.col("_file")) & (F.col("first._position") == F.col("_position"))
+    start = F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start"))
     copies = (
         candidates.join(first, "digest").where(order != F.col("first"))
-        .groupBy("_file", "_position").agg(F.collect_list(F.struct("start", "end", "words")).alias("_copies"))
+        .groupBy("_file", "_position").agg(F.collect_list(F.shiftleft(start.cast("long"), 32) + F.col("end")).alias("_copies"))
     )
 
     @arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
     def without(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return _without(texts, found, least_words)
+        return _without(texts, found)
 
     cleaned = docs.select("*", *place).join(copies, ["_file", "_position"], "left").withColumn("_clean", without("text", "_copies"))
     columns = [F.col("_clean.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
