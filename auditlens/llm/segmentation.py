@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from auditlens.llm import text
@@ -153,25 +152,30 @@ def decoded(column: Column | str, model_file: str) -> Column:
 
 
 def ranked_spellings(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
-    """A row for each of the ``n`` best spellings of every document, without the ids themselves.
+    """A row for each of the ``n`` best spellings of every document.
 
     ``place`` counts from 0, the best; ``score`` is the sum of log
     probabilities, ``ids_crc32`` the checksum of the ids as little-endian
     32-bit numbers, and ``restored`` says whether they decode to the text,
-    where the space symbol stands for a space. Null texts count as empty and
-    have one spelling, without tokens.
+    where the space symbol stands for a space. ``ids`` has the ids themselves.
+    Null texts count as empty and have one spelling, without tokens.
     """
-    fields = {"place": pa.int32(), "score": pa.float64(), "n_tokens": pa.int64(), "ids_crc32": pa.int64(), "restored": pa.bool_()}
-
-    @arrow_udf("array<struct<place: int, score: double, n_tokens: bigint, ids_crc32: bigint, restored: boolean>>")
-    def rank(texts: pa.Array) -> pa.Array:
-        model, rows, counts = pieces(model_file), [], [0]
-        for part in text.slices(texts):
-            plain = pc.replace_substring(part, SPACE, " ").to_pylist()
-            for value, found in zip(plain, spellings(part, model_file, n), strict=True):
-                rows += [(i, score, len(ids), zlib.crc32(ids.astype("<u4")), model.decode(ids) == value) for i, (score, ids) in enumerate(found)]
-                counts.append(len(rows))
-        columns = zip(*rows, strict=True) if rows else [()] * len(fields)
-        return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), text.struct({name: pa.array(c, kind) for (name, kind), c in zip(fields.items(), columns, strict=True)}))
-
-    return docs.select("doc_id", F.inline(rank("text")))
+    fields = {"place": pa.int32(), "score": pa.float64(), "n_tokens": pa.int64(), "ids_crc32": pa.int64(), "restored": pa.bool_(), "ids": pa.list_(pa.int32())}
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pieces(model_file)
+        for batch in batches:
+            doc = 0
+            for part in text.slices(batch["text"]):  # one batch for each, as ids take more room than the text
+                rows, owners = [], []
+                plain = pc.replace_substring(part, SPACE, " ").to_pylist()
+                for value, found in zip(plain, spellings(part, model_file, n), strict=True):
+                    rows += [(i, score, len(ids), zlib.crc32(ids.astype("<u4")), model.decode(ids) == value, ids) for i, (score, ids) in enumerate(found)]
+                    owners += [doc] * len(found)
+                    doc += 1
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), fields.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owners)), *columns], ["doc_id", *fields])
+
+    own = docs.select("doc_id", "text")
+    kind = own.schema["doc_id"].dataType.simpleString()
+    return own.mapInArrow(rank, f"doc_id {kind}, place int, score double, n_tokens bigint, ids_crc32 bigint, restored boolean, ids array<int>")
