@@ -5,8 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from auditlens.llm import exact_dedup, jaccard_join, language_model, licenses, packing, quality, segmentation, sharding, substring_dedup, token_counts
+from pyspark.sql import functions as F
+
+from auditlens.llm import (
+    exact_dedup,
+    hard_negatives,
+    jaccard_join,
+    language_model,
+    lexical_search,
+    licenses,
+    packing,
+    quality,
+    segmentation,
+    sharding,
+    substring_dedup,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +79,18 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is after reading four fifths of the corpus."""
     return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best, to find leaked items."""
+    return lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Training triplets from embeddings: every fiftieth row, its nearest of the same label, and close rows of others.
+
+    Every seventh label is moved on by one first, which makes the labels disagree with the vectors here and there.
+    """
+    vectors = _table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
