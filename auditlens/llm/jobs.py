@@ -14,6 +14,7 @@ from auditlens.llm import (
     language_model,
     lexical_search,
     licenses,
+    main_text,
     packing,
     quality,
     segmentation,
@@ -81,6 +82,11 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_documents(_table(spark, folder, "documents"))
 
 
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what stands around it."""
+    return main_text.main_texts(_table(spark, folder, "pages"))
+
+
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item's words best, to find leaked items."""
     return lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
