@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCALAR_TYPES_EXCLUDED = ("OBJECT", "ARRAY")
+#: Follows a text while it is parsed, to show that the text was read to its end.
+END = "end of text"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,14 +26,14 @@ def parsed(json_text: Column | str) -> Column:
     """Strictly parsed variant of a JSON text column; NULL when not valid JSON.
 
     The parser stops at the end of the first value and ignores what follows.
-    So the text is parsed inside an array, which must then have one element,
-    and inside an object: no text can close both early.
+    So the text is parsed as the first of two elements of an array: text that
+    closes the array early, or goes on after its value, loses the second one.
+    Of a repeated key the last value counts, if the session accepts such keys
+    (``auditlens.session.accept_repeated_keys``).
     """
-    text = _col(json_text)
-    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(inside, "$[1]", "variant").isNull()
-    closed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
-    return F.when(alone & closed, F.try_variant_get(inside, "$[0]", "variant"))
+    both = F.try_parse_json(F.concat(F.lit("["), _col(json_text), F.lit(f',"{END}"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == END
+    return F.when(whole & F.try_variant_get(both, "$[2]", "variant").isNull(), F.try_variant_get(both, "$[0]", "variant"))
 
 
 def json_scalar(json_text: Column | str, key: str) -> Column:

@@ -404,6 +404,11 @@ def write_findings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def detect_day_from_raw(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """The pack for one day, read straight from its stored gzip files, with unreadable files and bad records counted."""
+    return pack.detect_day_from_raw(spark, tables.log_objects(spark, data_dir), fresh_folder(spark, "day-findings"), day)
+
+
 def detect_day(spark: SparkSession, data_dir: str, day: str | None = None, findings: str | None = None) -> DataFrame:
     """Run the pack on one ``yyyy/MM/dd`` day, today in UTC by default, write its findings
     files under the folder ``findings`` and report rows and bytes per detection."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,9 @@ from auditlens.operators.detections import (
     GRANT_NAMES,
     TRAIL_CONTROL_NAMES,
 )
+from auditlens.session import accept_repeated_keys, fresh_folder
 from auditlens.sinks.csv_text import findings_lines, write_findings, write_lines
+from auditlens.sources import raw_logs
 
 log = logging.getLogger(__name__)
 
@@ -194,21 +199,38 @@ def _day_by_day(spark: SparkSession, detection, events: DataFrame, out_root: str
 
 
 def detect_day_from_raw(
-    spark: SparkSession, root: str, regions, out_root: str, day: str | None = None, detections=DETECTIONS
+    spark: SparkSession,
+    objects: DataFrame,
+    out_root: str,
+    day: str | None = None,
+    regions: Sequence[str] = raw_logs.DEFAULT_REGIONS,
+    detections=DETECTIONS,
 ) -> DataFrame:
-    """Run the pack on one day straight from its gzip log folders under ``root``
-    (``<root>/<region>/<yyyy>/<MM>/<dd>/``); bytes scanned are the sizes of the
-    objects read. Missing folders are skipped."""
-    from auditlens.schema import EVENT_SCHEMA
-    from auditlens.sources import raw_logs
+    """Run the pack on one day straight from its stored gzip files, and count the input that could hide findings.
 
+    ``objects`` has ``log_key`` and ``content``, from ``raw_logs.stored_day`` or a
+    table of stored files; only those of the day and regions are opened. Adds
+    two columns to the summary of ``detect_day``: ``unreadable_files`` (empty, cut
+    off, not gzip, not valid JSON or without records) and ``bad_records`` (records
+    of the other files whose identity or time is malformed). Their readable
+    fields still reach the detections.
+
+    Each file is opened once: the records are kept under the session's checkpoint
+    folder for the counts and all detections, so a lost executor changes neither.
+    """
+    accept_repeated_keys(spark)
     day = day or today_utc()
-    folders = raw_logs.existing_folders(spark, raw_logs.day_folders(root, regions, [day]))
-    if folders:
-        files = raw_logs.read_log_files(spark, folders)
-        total = files.agg(F.sum("object_bytes")).first()[0] or 0
-        events = raw_logs.decode_log_bodies(files)
-    else:
-        total = 0
-        events = spark.createDataFrame([], EVENT_SCHEMA)
-    return detect_day(spark, events, None, out_root, day, detections, scanned_bytes=int(total))
+    wanted = [F.col("log_key").contains(f"/CloudTrail/{region}/{day}/") for region in regions]
+    files = objects.where(reduce(or_, wanted, F.lit(False)))
+    opened = files.select("log_key", F.octet_length("content").alias("bytes"), raw_logs.record_texts(raw_logs.unzipped("content")).alias("records"))
+    kept = fresh_folder(spark, "raw-day")
+    opened.write.parquet(kept)
+    opened = spark.read.schema(opened.schema).parquet(kept)
+    files_read = opened.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count_if(F.col("records").isNull())).first()
+    records = opened.select("log_key", F.posexplode("records").alias("record_index", "record"))
+    bad = records.where(F.size(raw_logs.record_problems("record")) > 0).count()
+    summary = detect_day(spark, raw_logs.decode_records(records), None, out_root, day, detections, scanned_bytes=files_read[0])
+    return summary.select(
+        "detection", "technique", "rows_found", "bytes_scanned", F.lit(files_read[1]).cast("long").alias("unreadable_files"),
+        F.lit(bad).cast("long").alias("bad_records"), "status",
+    )

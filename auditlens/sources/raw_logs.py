@@ -10,11 +10,15 @@ and a cut-off object is reported instead of silently vanishing.
 
 from __future__ import annotations
 
+import gzip
+import zlib
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 
 from auditlens.functions.time import is_iso8601
 from auditlens.schema import (
@@ -23,18 +27,31 @@ from auditlens.schema import (
     RAW_RESOURCES,
     TLS_DETAILS,
 )
+from auditlens.session import accept_repeated_keys
 
-ENVELOPE_SCHEMA = T.StructType([T.StructField("Records", T.ArrayType(T.StringType()), True)])
+#: Regions a trail's day is read from unless others are named: home, and the one global services log to.
+DEFAULT_REGIONS = ("ap-southeast-2", "us-east-1")
+ENVELOPE_SCHEMA = "array<struct<Records: array<string>, end: boolean>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 KEY_FOLDER_PATTERN = r"/CloudTrail/([^/]+)/(\d{4}/\d{2}/\d{2})/"
 
 
+def record_texts(body: Column | str) -> Column:
+    """The JSON text of each record of an object; NULL when it isn't valid JSON or lacks a ``Records`` array.
+
+    The object is parsed as the first of two array elements. The second one is
+    only reached if the object's text ends where its value does.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":true}]')), ENVELOPE_SCHEMA, STRICT_JSON)
+    return F.when((F.size(both) == 2) & both[1]["end"], both[0]["Records"])
+
+
 def records(bodies: DataFrame) -> DataFrame:
     """(log_key, record_index, record) for every record of every decodable object.
 
     Objects that are not valid JSON or lack a ``Records`` array yield nothing.
     """
-    env = bodies.select("log_key", F.from_json("body", ENVELOPE_SCHEMA).alias("_env"))
-    return env.select("log_key", F.posexplode("_env.Records").alias("record_index", "record"))
+    return bodies.select("log_key", F.posexplode(record_texts("body")).alias("record_index", "record"))
 
 
 def decode_records(recs: DataFrame) -> DataFrame:
@@ -67,41 +84,50 @@ def decode_log_bodies(bodies: DataFrame) -> DataFrame:
     return decode_records(records(bodies))
 
 
+def record_problems(record: Column | str) -> Column:
+    """What is wrong with a record's identity and time, as an array of (reason, detail); empty when nothing is."""
+    whole = F.try_parse_json(record)
+
+    def field(name: str) -> tuple[Column, Column, Column]:
+        value = F.try_variant_get(whole, f"$.{name}", "variant")
+        return value, F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+
+    _, identity_kind, identity = field("userIdentity")
+    _, time_kind, time = field("eventTime")
+    bad_identity = identity_kind.isNotNull() & (identity_kind != "VOID") & ~identity_kind.startswith("OBJECT")
+    bad_time = time_kind.isNull() | (time_kind != "STRING") | ~is_iso8601(time)
+    found = F.array(
+        F.when(bad_identity, F.struct(F.lit("identity_not_object").alias("reason"), identity.alias("detail"))),
+        F.when(bad_time, F.struct(F.lit("bad_event_time").alias("reason"), time.alias("detail"))),
+    )
+    return F.array_compact(found)
+
+
 def quarantine_bad_logs(bodies: DataFrame) -> DataFrame:
     """One row per problem: undecodable objects, and records whose identity is not an
     object or whose time is missing or not strict ISO-8601."""
-    env = bodies.select("log_key", F.from_json("body", ENVELOPE_SCHEMA).alias("_env"))
-    invalid = env.where(F.col("_env.Records").isNull()).select(
-        "log_key",
-        F.lit(None).cast("long").alias("record_index"),
-        F.lit("invalid_json").alias("reason"),
-        F.lit(None).cast("string").alias("detail"),
-    )
-    recs = env.select("log_key", F.posexplode("_env.Records").alias("record_index", "record")).withColumn(
-        "_v", F.try_parse_json("record")
-    )
-    ui = F.try_variant_get(F.col("_v"), "$.userIdentity", "variant")
-    ui_kind = F.schema_of_variant(ui)
-    et = F.try_variant_get(F.col("_v"), "$.eventTime", "variant")
-    et_kind = F.schema_of_variant(et)
-    et_text = F.try_variant_get(et, "$", "string")
-    bad_identity = ui_kind.isNotNull() & (ui_kind != "VOID") & ~ui_kind.startswith("OBJECT")
-    bad_time = et_kind.isNull() | (et_kind != "STRING") | ~is_iso8601(et_text)
-    base = recs.select(
-        "log_key",
-        F.col("record_index").cast("long").alias("record_index"),
-        bad_identity.alias("_bad_identity"),
-        F.try_variant_get(ui, "$", "string").alias("_ui_text"),
-        bad_time.alias("_bad_time"),
-        et_text.alias("_et_text"),
-    )
-    identity_rows = base.where("_bad_identity").select(
-        "log_key", "record_index", F.lit("identity_not_object").alias("reason"), F.col("_ui_text").alias("detail")
-    )
-    time_rows = base.where("_bad_time").select(
-        "log_key", "record_index", F.lit("bad_event_time").alias("reason"), F.col("_et_text").alias("detail")
+    accept_repeated_keys(bodies.sparkSession)
+    opened = bodies.select("log_key", record_texts("body").alias("records"))
+    nothing = F.lit(None)
+    invalid = opened.where("records is null").select(
+        "log_key", nothing.cast("long").alias("record_index"), F.lit("invalid_json").alias("reason"), nothing.cast("string").alias("detail")
     )
-    return invalid.unionByName(identity_rows).unionByName(time_rows)
+    recs = opened.select("log_key", F.posexplode("records").alias("record_index", "record"))
+    problems = recs.select("log_key", F.col("record_index").cast("long").alias("record_index"), F.inline(record_problems("record")))
+    return invalid.unionByName(problems)
+
+
+def _unzipped(content: bytes | None) -> str | None:
+    try:
+        return gzip.decompress(content or b"").decode()
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+        return None
+
+
+@arrow_udf(T.StringType())
+def unzipped(contents: pa.Array) -> pa.Array:
+    """Text of each gzip file, of all its members; NULL when it is cut off, damaged or not gzip. An empty file is empty text."""
+    return pa.array((_unzipped(c) for c in contents.to_pylist()), pa.string())
 
 
 def _key_from_path(path: Column) -> Column:
@@ -109,26 +135,34 @@ def _key_from_path(path: Column) -> Column:
     return F.when(path.contains("AWSLogs/"), F.regexp_extract(path, r"(AWSLogs/.*)$", 1)).otherwise(path)
 
 
-def read_log_files(spark: SparkSession, paths: str | Sequence[str], file_pattern: str = "*.json.gz") -> DataFrame:
-    """(log_key, body, object_bytes) of gzip JSON log files; each file is one object.
+def stored_objects(spark: SparkSession, paths: str | Sequence[str], file_pattern: str = "*.json.gz") -> DataFrame:
+    """(log_key, content) of log files as they are stored.
 
     ``paths`` are files or folders; folders are searched recursively for
     names matching ``file_pattern``. Recursive listing of folders is far
     cheaper than expanding wildcard globs on the driver, and Spark lists
-    many folders in parallel.
+    many folders in parallel. Spark passes over empty files, so these are added
+    from the list of names.
     """
+    accept_repeated_keys(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", file_pattern)
-        .text(paths)
-    )
-    return raw.select(
-        _key_from_path(F.col("_metadata.file_path")).alias("log_key"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_size").alias("object_bytes"),
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", file_pattern).load(paths)
+    key = _key_from_path(F.col("path")).alias("log_key")
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string").select(key)
+    empty = names.join(files.select(key), "log_key", "left_anti").select("log_key", F.lit(b"").alias("content"))
+    return files.select(key, "content").unionByName(empty)
+
+
+def stored_day(spark: SparkSession, root: str, day: str, regions: Iterable[str] = DEFAULT_REGIONS) -> DataFrame:
+    """Stored files of one ``yyyy/MM/dd`` day under a trail's ``CloudTrail`` folder; missing folders are skipped."""
+    folders = existing_folders(spark, day_folders(root, regions, [day]))
+    return stored_objects(spark, folders) if folders else spark.createDataFrame([], "log_key string, content binary")
+
+
+def read_log_files(spark: SparkSession, paths: str | Sequence[str], file_pattern: str = "*.json.gz") -> DataFrame:
+    """(log_key, body, object_bytes) of gzip JSON log files; ``body`` is NULL when a file can't be decompressed."""
+    files = stored_objects(spark, paths, file_pattern)
+    return files.select("log_key", unzipped("content").alias("body"), F.octet_length("content").cast("long").alias("object_bytes"))
 
 
 def read_logs(spark: SparkSession, paths: str | Sequence[str], file_pattern: str = "*.json.gz") -> DataFrame:

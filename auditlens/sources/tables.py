@@ -1,13 +1,17 @@
 """Columnar tables of a trail data folder.
 
 A data folder holds one Parquet dataset per table: ``trail_events`` (decoded
-records), ``log_bodies`` (raw objects not yet decoded), ``log_deliveries``
+records), ``log_bodies`` (raw objects not yet decoded), ``log_objects`` (files
+as stored, compressed and possibly damaged), ``log_deliveries``
 (arrival notifications) and ``noise_rules`` (analyst tuning list).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from auditlens.session import accept_repeated_keys
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,6 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of a data folder. Column pruning and filters reach the scan."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -27,6 +32,11 @@ def log_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_bodies")
 
 
+def log_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored gzip files as (log_key, content) rows, content in bytes."""
+    return read_table(spark, data_dir, "log_objects").withColumn("content", F.unbase64("content"))
+
+
 def log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_deliveries")
 

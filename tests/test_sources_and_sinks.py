@@ -184,7 +184,7 @@ def test_day_pack_from_raw_folders(spark, sf0001, workdir):
     trail_root = os.path.join(raw_root, os.path.dirname(os.path.dirname(os.path.dirname(os.path.dirname(
         os.path.dirname(bodies.first().log_key))))))
     got = {r.detection: r for r in pack.detect_day_from_raw(
-        spark, trail_root, ["us-east-1", "ap-southeast-2"], os.path.join(workdir, "out"), day).collect()}
+        spark, raw_logs.stored_day(spark, trail_root, day), os.path.join(workdir, "out"), day).collect()}
     decoded = raw_logs.decode_log_bodies(bodies).where(F.col("dt") == day)
     from auditlens.operators.detections import DETECTIONS
 
