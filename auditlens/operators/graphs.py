@@ -19,6 +19,30 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node connected to it, for every node of ``links`` (``a``, ``b``).
+
+    Two steps alternate until nothing changes: each node hangs its larger
+    neighbours, then its smaller ones, on the smallest node it knows. A chain
+    shrinks by a factor each time, so long ones end after few steps.
+    """
+    ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    state, edges = None, _cut(ordered.distinct())
+    while True:
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        state = now
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        hung = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = _cut(hung.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+
+
 def creation_chains(lifecycle: DataFrame) -> DataFrame:
     """Follow each user's creator while the creator is itself a created user.
 

@@ -18,12 +18,13 @@ from auditlens.operators import (
     flatten,
     graphs,
     history,
+    investigations,
     profiles,
     sequences,
     sketches,
 )
 from auditlens.operators import detections as det
-from auditlens.plans import alerts, compaction, pack, tuning
+from auditlens.plans import alerts, changed_days, compaction, pack, tuning
 from auditlens.session import fresh_folder
 from auditlens.sinks import csv_text
 from auditlens.sources import raw_logs, tables
@@ -404,6 +405,30 @@ def write_findings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def hunt_changed_days(spark: SparkSession, data_dir: str, findings: str | None = None) -> DataFrame:
+    """Every daily run over the days that got new log objects, with the findings each one added or withdrew.
+
+    The folder ``findings`` keeps the findings and the log of runs; a later call goes on from there.
+    """
+    folder = findings or fresh_folder(spark, "hunt")
+    return changed_days.hunt_changed_days(_events(spark, data_dir), tables.log_deliveries(spark, data_dir), folder)
+
+
+def open_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Security changes that nobody has undone by the end of the log."""
+    return investigations.open_exposures(_events(spark, data_dir))
+
+
+def role_session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each assumed-role session did, and the caller who had opened it."""
+    return investigations.role_session_attribution(_events(spark, data_dir))
+
+
+def correlate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of several techniques that share a caller or address within an hour, as one incident each."""
+    return investigations.correlate_incidents(alerts.alert_feed(_events(spark, data_dir)))
+
+
 def detect_day_from_raw(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """The pack for one day, read straight from its stored gzip files, with unreadable files and bad records counted."""
     return pack.detect_day_from_raw(spark, tables.log_objects(spark, data_dir), fresh_folder(spark, "day-findings"), day)
