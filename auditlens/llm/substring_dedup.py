@@ -1,97 +1,86 @@
 """Removing passages that several documents share.
 
-Every run of ``least_words`` words is hashed, wherever it begins. A run that
-occurs earlier is a copy, and all its words are taken out, so a copied passage
-goes from its first word to its last, and none of that length is missed.
-
-To hash only where copies may be, every run is first named by its anchor: the
-few neighbouring words in it with the smallest hash. Equal runs have equal
-anchors, and runs that begin close to each other mostly share one, so anchors
-are few. Only runs whose anchor occurs again are compared.
+Texts are cut by a gear hash, which rolls over the words and cuts wherever it
+falls below a threshold. As cuts depend on the nearest words alone, text that is
+put in or taken out moves no others, and a copied passage is cut like its
+original. A chunk begins at every cut and ends at a later one, so that it is
+never so short that it is repeated by chance. Chunks with the same digest are
+copies of the first one. Copies that follow each other as their originals do
+form a passage, which then grows at both ends as long as the words agree.
+
+Only what stays in the original is taken out of the copy, so every passage that
+goes is still whole in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from auditlens.llm import text
-from auditlens.llm.tables import hash_filter
+from auditlens.llm.tables import hash_filter, saved
 
-BASE = 0x9E3779B97F4A7C15
-LOW = np.uint64(0xFFFFFFFF)
+#: Words between cuts on average, and in a chunk at least.
+CUT_WORDS, CHUNK_WORDS = 3, 6
+#: Shift of the gear hash per word: 32 of 64 bits let the last two words count.
+SHIFT = np.uint64(32)
+BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+#: Words that a passage can grow by at each end, beyond its chunks.
+EDGE_WORDS = 16
+PASSAGES = "array<struct<start: int, end: int, source: bigint, source_start: int>>"
 
 
-class Runs(NamedTuple):
-    """All runs of a fixed number of words that lie within one text."""
+class Chunks(NamedTuple):
+    """All chunks of several texts, one after the other."""
 
-    digest: np.ndarray
-    anchor: np.ndarray  # hash of the run's anchor
-    place: np.ndarray  # number of the anchor's first word
-    word: np.ndarray  # number of the run's first word
-    firsts: np.ndarray  # where each text's runs start
+    high: np.ndarray  # 128-bit digests, in two halves
+    low: np.ndarray
+    begins: np.ndarray  # number of each chunk's first word
+    ends: np.ndarray  # and of the one after its last
+    firsts: np.ndarray  # where each text's chunks start
+    words: pa.DictionaryArray
+    starts: np.ndarray  # where each text's words start
 
 
-def smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` neighbouring values."""
-    size = 1
-    while size < width:
-        step = min(size, width - size)
-        values = np.minimum(values[:-step], values[step:])
-        size += step
-    return values
-
-
-def word_runs(texts: pa.Array, least_words: int) -> Runs:
+def chunks(texts: pa.Array) -> Chunks:
     found, starts = text.words(texts)
-    words = text.hashes(found.dictionary)[text.codes(found)]
-    firsts = np.concatenate([[0], np.cumsum(np.maximum(np.diff(starts) - least_words + 1, 0))])
-    if not firsts[-1]:
-        return Runs(*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2, firsts)
-    # Sums of word hashes times powers of BASE give the hash of any run in one step.
-    powers, inverse = (np.cumprod(np.full(len(words), b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
-
-    def hashed(n: int) -> np.ndarray:
-        return text.mixed((sums[n:] - sums[:-n]) * inverse[: len(words) - n + 1])
-
-    width = 2 * least_words // 3 or 1
-    anchors = hashed(least_words - width + 1)
-    # The low half holds the place, counted down: of equal hashes the last one is taken.
-    chosen = smallest((anchors & ~LOW) | (LOW - np.arange(len(anchors), dtype=np.uint64)), width)
-    at = np.arange(firsts[-1]) + np.repeat(starts[:-1] - firsts[:-1], np.diff(firsts))
-    place = (LOW - (chosen[at] & LOW)).astype(np.int64)
-    return Runs(hashed(least_words)[at], anchors[place], place, at, firsts)
-
-
-def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The first byte of every word, and the one after its last, in the texts' data buffer."""
-    at = text.bounds(texts)
-    raw = text.data(texts)[at[0] : at[-1]]
-    visible = (raw > 0x20) | (raw < 9) | ((raw > 13) & (raw < 0x20))
-    begins, ends = visible.copy(), visible.copy()
-    begins[1:] &= ~visible[:-1]
-    ends[:-1] &= ~visible[1:]
-    full = at[1:] > at[:-1]
-    for marks, edge in ((begins, at[:-1][full] - at[0]), (ends, at[1:][full] - at[0] - 1)):
-        marks[edge] = visible[edge]
-    return np.flatnonzero(begins) + at[0], np.flatnonzero(ends) + 1 + at[0]
-
-
-def anchors(column: Column | str, least_words: int) -> Column:
-    """Hashes of the anchors of each text's runs of ``least_words`` words."""
+    if not len(found):
+        return Chunks(*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2, np.zeros(len(starts), np.int64), found, starts)
+    each = [xxhash.xxh3_128_intdigest(w) for w in found.dictionary.cast(pa.binary()).to_pylist()]
+    halves = np.array([(h >> 64, h & (1 << 64) - 1) for h in each], np.uint64)[text.codes(found)].T
+    gear = halves[0].copy()
+    gear[1:] += halves[0][:-1] << SHIFT
+    cut = np.ones(len(found) + 1, bool)
+    cut[1:] = text.mixed(gear) < np.uint64((1 << 64) // CUT_WORDS)
+    cut[starts] = True
+    cuts = np.flatnonzero(cut)
+    stop = starts[np.searchsorted(starts, cuts, "right").clip(max=len(starts) - 1)]  # where the text ends
+    begins = cuts[cuts + CHUNK_WORDS <= stop]
+    ends = cuts[np.searchsorted(cuts, begins + CHUNK_WORDS)]
+
+    def digest(half: np.ndarray, base: int) -> np.ndarray:
+        """Sums of word hashes times powers of the base give the hash of any run in one step."""
+        powers, inverse = (np.cumprod(np.full(len(half), b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(half * powers)])
+        return text.mixed((total[ends] - total[begins]) * inverse[begins])
+
+    return Chunks(*map(digest, halves, BASES), begins, ends, np.searchsorted(begins, starts), found, starts)
+
+
+def digests(column: Column | str) -> Column:
+    """One half of the digest of each of a text's chunks."""
 
     def found(texts: pa.Array) -> pa.Array:
-        runs = word_runs(texts, least_words)
-        new = np.ones(len(runs.place), bool)
-        new[1:] = runs.place[1:] != runs.place[:-1]
-        counts = np.concatenate([[0], np.cumsum(new)])[runs.firsts]
-        return pa.ListArray.from_arrays(pa.array(counts.astype(np.int32)), pa.array(runs.anchor[new].view(np.int64)))
+        cut = chunks(texts)
+        return pa.ListArray.from_arrays(pa.array(cut.firsts.astype(np.int32)), pa.array(cut.high.view(np.int64)))
 
     @arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
@@ -100,81 +89,162 @@ def anchors(column: Column | str, least_words: int) -> Column:
     return hashes(column)
 
 
-def candidate_runs(column: Column | str, least_words: int, repeated: np.ndarray) -> Column:
-    """Each text's runs of ``least_words`` words that may occur again: digest, first byte and the one after the last.
+def candidates(column: Column | str, repeated: np.ndarray) -> Column:
+    """Each text's chunks that may occur again, with the words around them.
 
-    ``repeated`` is a filter made by ``hash_filter`` of the anchors that occur more than once.
+    ``repeated`` is a filter made by ``hash_filter`` of the digests that occur more than once.
     """
 
     def found(texts: pa.Array) -> pa.Array:
-        runs = word_runs(texts, least_words)
-        keep = text.in_filter(runs.anchor, repeated)
-        counts = np.concatenate([[0], np.cumsum(keep)])[runs.firsts]
-        begins, ends = word_bounds(texts)
-        word, base = runs.word[keep], np.repeat(text.bounds(texts)[:-1], np.diff(counts))
-        start, end = begins[word] - base, ends[word + least_words - 1] - base
-        each = text.struct({"digest": runs.digest[keep].view(np.int64), "start": start.astype(np.int32), "end": end.astype(np.int32)})
-        return pa.ListArray.from_arrays(pa.array(counts.astype(np.int32)), each)
-
-    @arrow_udf("array<struct<digest: bigint, start: int, end: int>>")
-    def runs(texts: pa.Array) -> pa.Array:
+        cut = chunks(texts)
+        at = np.flatnonzero(text.in_filter(cut.high, repeated))
+        owner = np.searchsorted(cut.firsts, at, "right") - 1
+        begin, end = cut.begins[at], cut.ends[at]
+        left, right = np.maximum(begin - EDGE_WORDS, cut.starts[owner]), np.minimum(end + EDGE_WORDS, cut.starts[owner + 1])
+        word, codes = cut.words.dictionary.to_pylist(), cut.words.indices.to_numpy().tolist()
+
+        def around(starts: np.ndarray, ends: np.ndarray) -> list[str]:
+            return [" ".join([word[c] for c in codes[a:b]]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+        each = text.struct({
+            "high": cut.high[at].view(np.int64), "low": cut.low[at].view(np.int64), "number": (at - cut.firsts[owner]).astype(np.int32),
+            "start": (begin - cut.starts[owner]).astype(np.int32), "end": (end - cut.starts[owner]).astype(np.int32),
+            "before": around(left, begin), "after": around(end, right),
+        })
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, cut.firsts).astype(np.int32)), each)
+
+    @arrow_udf("array<struct<high: bigint, low: bigint, number: int, start: int, end: int, before: string, after: string>>")
+    def repeats(texts: pa.Array) -> pa.Array:
         return text.by_slices(found)(texts)
 
-    return runs(column)
+    return repeats(column)
+
+
+def agreeing(a: str, b: str, backwards: bool = False) -> int:
+    """How many words two texts share from their start on, or backwards from their end."""
+    step = -1 if backwards else 1
+    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(a.split()[::step], b.split()[::step], strict=False)))
+
+
+def passages(row: int, repeats: list[dict], least_words: int) -> Iterator[dict]:
+    """Passages of one text that are copies, from its repeated chunks and the first occurrence of each."""
+    copies = sorted((c for c in repeats if (c["first"]["row"], c["first"]["number"]) != (row, c["number"])), key=lambda c: c["number"])
+    at = 0
+    while at < len(copies):
+        begin = end = copies[at]
+        at += 1
+        while at < len(copies) and all(
+            now - before == 1
+            for now, before in ((copies[at]["number"], end["number"]), (copies[at]["first"]["number"], end["first"]["number"]))
+        ) and copies[at]["first"]["row"] == end["first"]["row"]:
+            end = copies[at]
+            at += 1
+        left = agreeing(begin["before"], begin["first"]["before"], backwards=True)
+        right = agreeing(end["after"], end["first"]["after"])
+        if end["end"] + right - begin["start"] + left >= least_words:
+            yield {"start": begin["start"] - left, "end": end["end"] + right, "source": begin["first"]["row"], "source_start": begin["first"]["start"] - left}
+
+
+def staying(passage: dict, going: list[dict] | None, least_words: int) -> Iterator[dict]:
+    """The parts of a passage whose original stays, where ``going`` are the ranges that may be taken out of the original's text."""
+    shift = passage["start"] - passage["source_start"]
+    at = passage["start"]
+    last = {"start": passage["end"], "end": passage["end"]}
+    for other in [*sorted(({"start": g["start"] + shift, "end": g["end"] + shift} for g in going or ()), key=lambda g: g["start"]), last]:
+        end = min(other["start"], passage["end"])
+        if end - at >= least_words:
+            yield {"start": at, "end": end}
+        at = max(at, other["end"])
 
 
-def joined(spans: np.ndarray) -> list[tuple[int, int]]:
-    """Byte ranges that the spans cover together; a span has its start in the high half and its end in the low one."""
-    spans = np.sort(spans)
-    starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
-    new = np.flatnonzero(starts[1:] > ends[:-1]) + 1
-    return list(zip(starts[np.append(0, new)].tolist(), ends[np.append(new - 1, -1)].tolist(), strict=True))
+def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of every word, and the one after its last, in the texts' data buffer."""
+    at = text.bounds(texts)
+    raw = text.data(texts)[at[0] : at[-1]]
+    visible = (raw > 0x20) | (raw < 9) | ((raw > 13) & (raw < 0x20))
+    begins, ends = visible.copy(), visible.copy()
+    begins[1:] &= ~visible[:-1]
+    ends[:-1] &= ~visible[1:]
+    full = at[1:] > at[:-1]
+    for marks, edge in ((begins, at[:-1][full] - at[0]), (ends, at[1:][full] - at[0] - 1)):
+        marks[edge] = visible[edge]
+    return np.flatnonzero(begins) + at[0], np.flatnonzero(ends) + 1 + at[0]
 
 
-def _without(texts: pa.Array, copies: pa.Array) -> pa.Array:
+def _without(texts: pa.Array, found: pa.Array) -> pa.Array:
+    """Texts without the given ranges of words, and those ranges in bytes."""
     left, spans = [], []
-    for value, found in zip(texts, copies, strict=True):
-        ranges = joined(found.values.to_numpy()) if found.is_valid else []
-        raw, at, kept, gone = value.as_buffer().to_pybytes() if ranges else b"", 0, [], []
-        for start, end in ranges:
-            while raw[start : start + 1].isspace():
-                start += 1
-            kept.append(raw[at:start])
-            gone.append({"start": start, "end": end})
-            at = end
-        left.append(b"".join([*kept, raw[at:]]).decode() if ranges else value.as_py())
+    for number, ranges in enumerate(found.to_pylist()):
+        value, gone = texts[number].as_py(), []
+        if ranges:
+            one = texts.slice(number, 1)
+            begins, ends = word_bounds(one)
+            raw, base, at, kept = value.encode(), text.bounds(one)[0], 0, []
+            for word in sorted(ranges, key=lambda r: r["start"]):
+                start, end = int(begins[word["start"]] - base), int(ends[word["end"] - 1] - base)
+                if end <= at:
+                    continue
+                if gone and start < at:  # passages from two places can overlap
+                    gone.append({"start": gone.pop()["start"], "end": end})
+                    at = end
+                    continue
+                kept.append(raw[at:start])
+                gone.append({"start": start, "end": end})
+                at = end
+            value = b"".join([*kept, raw[at:]]).decode()
+        left.append(value)
         spans.append(gone)
     return text.struct({"text": pa.array(left, pa.string()), "removed": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))})
 
 
+def repeated_passages(held: DataFrame, least_words: int) -> DataFrame:
+    """``row`` and the ranges of words (``gone``) to take out, for rows with an id (``row``), ``doc_id`` and ``text``."""
+    each = held.select(F.explode(digests("text")).alias("digest"))
+    repeated = hash_filter(each.groupBy("digest").count().where("count > 1"), "digest")
+    found = saved(held.select("doc_id", "row", F.inline(candidates("text", repeated))), "chunks")
+    first = found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "row", "number", "start", "before", "after")).alias("first"), F.count("*").alias("copies"))
+    matched = found.drop("doc_id").join(first.where("copies > 1").drop("copies"), ["high", "low"])
+
+    @arrow_udf(PASSAGES)
+    def joined(rows: pa.Array, repeats: pa.Array) -> pa.Array:
+        out = [list(passages(r.as_py(), c.as_py(), least_words)) for r, c in zip(rows, repeats, strict=True)]
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("source", pa.int64()), ("source_start", pa.int32())])))
+
+    of_row = matched.groupBy("row").agg(F.collect_list(F.struct("number", "start", "end", "before", "after", "first")).alias("repeats"))
+    copies = saved(of_row.select("row", F.inline(joined("row", "repeats"))), "copies")
+    going = copies.groupBy(F.col("row").alias("source")).agg(F.collect_list(F.struct("start", "end")).alias("going"))
+
+    @arrow_udf("array<struct<start: int, end: int>>")
+    def safe(copy: pa.Array, going: pa.Array) -> pa.Array:
+        out = [list(staying(c, g, least_words)) for c, g in zip(copy.to_pylist(), going.to_pylist(), strict=True)]
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    kept = copies.join(going, "source", "left").select("row", F.explode(safe(F.struct("start", "end", "source_start"), "going")).alias("part"))
+    return kept.groupBy("row").agg(F.collect_list("part").alias("gone"))
+
+
 def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed``: their byte ranges in the old text.
 
     A passage is repeated when its words, ``least_words`` or more, occur in the
-    same order earlier, by ``doc_id`` (null first), file and place; that first
-    occurrence stays. White space between words may differ. ``docs`` must be
-    read straight from files. Null texts stay null, other columns stay as they
-    are; a column named ``removed`` is replaced. Of equal rows the first keeps
-    its text.
+    same order earlier, by ``doc_id`` (null first) and place in the table; the
+    earlier one stays, whole. White space between words may differ. A passage
+    is found if a chunk lies inside it, which fails for a few in a thousand of 25
+    words and for hardly any of 50. A text that repeats a few words over and over
+    is no copy of itself and stays.
+
+    Null texts stay null, and other columns stay as they are, whatever their
+    names; a column named ``removed`` is replaced. Of equal rows the first keeps
+    its text. Very long texts are read whole. An empty table gives an empty one.
     """
-    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_position")]
-    named = docs.select(F.explode(anchors("text", least_words)).alias("anchor"))
-    repeated = hash_filter(named.groupBy("anchor").count().where("count > 1"), "anchor")
-    candidates = docs.select("doc_id", *place, F.inline(candidate_runs("text", least_words, repeated)))
-    order = F.struct("doc_id", "_file", "_position", "start", "end")
-    first = candidates.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("count")).where("count > 1").drop("count")
-    # Where a text repeats itself without a gap, a copy begins after the words that stay.
-    same = (F.col("first._file") == F.col("_file")) & (F.col("first._position") == F.col("_position"))
-    start = F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start"))
-    copies = (
-        candidates.join(first, "digest").where(order != F.col("first"))
-        .groupBy("_file", "_position").agg(F.collect_list(F.shiftleft(start.cast("long"), 32) + F.col("end")).alias("_copies"))
-    )
+    document = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]).alias("document")
+    held = saved(docs.select(document, F.monotonically_increasing_id().alias("row")), "documents")
+    gone = repeated_passages(held.select("row", "document.doc_id", "document.text"), least_words)
 
     @arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
     def without(texts: pa.Array, found: pa.Array) -> pa.Array:
         return _without(texts, found)
 
-    cleaned = docs.select("*", *place).join(copies, ["_file", "_position"], "left").withColumn("_clean", without("text", "_copies"))
-    columns = [F.col("_clean.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
-    return cleaned.select(*columns, F.col("_clean.removed").alias("removed"))
+    cleaned = held.join(gone, "row", "left").select("document", without("document.text", "gone").alias("clean"))
+    columns = [F.col("clean.text").alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns if c.lower() != "removed"]
+    return cleaned.select(*columns, F.col("clean.removed").alias("removed"))
