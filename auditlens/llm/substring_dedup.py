@@ -33,7 +33,7 @@ CUT_WORDS, CHUNK_WORDS = 3, 6
 #: Shift of the gear hash per word: 32 of 64 bits let the last two words count.
 SHIFT = np.uint64(32)
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-#: Words that a passage can grow by at each end, beyond its chunks.
+#: Words that a passage can grow by at each end, where no other chunk begins or ends before.
 EDGE_WORDS = 16
 PASSAGES = "array<struct<start: int, end: int, source: bigint, source_start: int>>"
 
@@ -90,8 +90,10 @@ def digests(column: Column | str) -> Column:
 
 
 def candidates(column: Column | str, repeated: np.ndarray) -> Column:
-    """Each text's chunks that may occur again, with the words around them.
+    """Each text's chunks that may occur again, with the words up to where the chunks beside them begin and end.
 
+    If more words agreed, those chunks would be copies too. ``opens`` and ``closes``
+    tell whether a chunk is the first or last of several that may occur again.
     ``repeated`` is a filter made by ``hash_filter`` of the digests that occur more than once.
     """
 
@@ -101,48 +103,51 @@ def candidates(column: Column | str, repeated: np.ndarray) -> Column:
         owner = np.searchsorted(cut.firsts, at, "right") - 1
         begin, end = cut.begins[at], cut.ends[at]
         left, right = np.maximum(begin - EDGE_WORDS, cut.starts[owner]), np.minimum(end + EDGE_WORDS, cut.starts[owner + 1])
+        opens, closes = np.ones((2, len(at)), bool)
+        opens[1:] = closes[:-1] = (np.diff(at) > 1) | (np.diff(owner) > 0)
+        inner, last = at > cut.firsts[owner], at + 1 < cut.firsts[owner + 1]
+        left[inner] = np.maximum(left[inner], cut.begins[at[inner] - 1] - 2)  # a cut hangs on two words before it
+        right[last] = np.minimum(right[last], cut.ends[at[last] + 1])
         word, codes = cut.words.dictionary.to_pylist(), cut.words.indices.to_numpy().tolist()
 
         def around(starts: np.ndarray, ends: np.ndarray) -> list[str]:
             return [" ".join([word[c] for c in codes[a:b]]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
         each = text.struct({
-            "high": cut.high[at].view(np.int64), "low": cut.low[at].view(np.int64), "number": (at - cut.firsts[owner]).astype(np.int32),
+            "high": cut.high[at].view(np.int64), "low": cut.low[at].view(np.int64),
             "start": (begin - cut.starts[owner]).astype(np.int32), "end": (end - cut.starts[owner]).astype(np.int32),
-            "before": around(left, begin), "after": around(end, right),
+            "before": around(left, begin), "after": around(end, right), "opens": opens, "closes": closes,
         })
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, cut.firsts).astype(np.int32)), each)
 
-    @arrow_udf("array<struct<high: bigint, low: bigint, number: int, start: int, end: int, before: string, after: string>>")
+    @arrow_udf("array<struct<high: bigint, low: bigint, start: int, end: int, before: string, after: string, opens: boolean, closes: boolean>>")
     def repeats(texts: pa.Array) -> pa.Array:
         return text.by_slices(found)(texts)
 
     return repeats(column)
 
 
-def agreeing(a: str, b: str, backwards: bool = False) -> int:
+def agreeing(a: str | None, b: str | None, backwards: bool = False) -> int:
     """How many words two texts share from their start on, or backwards from their end."""
     step = -1 if backwards else 1
-    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(a.split()[::step], b.split()[::step], strict=False)))
+    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip((a or "").split()[::step], (b or "").split()[::step], strict=False)))
 
 
-def passages(row: int, repeats: list[dict], least_words: int) -> Iterator[dict]:
-    """Passages of one text that are copies, from its repeated chunks and the first occurrence of each."""
-    copies = sorted((c for c in repeats if (c["first"]["row"], c["first"]["number"]) != (row, c["number"])), key=lambda c: c["number"])
+def passages(copies: list[dict], least_words: int) -> Iterator[dict]:
+    """Passages of one text that are copies, from its copied chunks and the place of each one's first occurrence."""
+    copies.sort(key=lambda chunk: chunk["start"])
     at = 0
     while at < len(copies):
         begin = end = copies[at]
         at += 1
-        while at < len(copies) and all(
-            now - before == 1
-            for now, before in ((copies[at]["number"], end["number"]), (copies[at]["first"]["number"], end["first"]["number"]))
-        ) and copies[at]["first"]["row"] == end["first"]["row"]:
+        while at < len(copies) and copies[at]["start"] <= end["end"] and copies[at]["source"] == end["source"]:
+            if copies[at]["source_start"] - end["source_start"] != copies[at]["start"] - end["start"]:
+                break
             end = copies[at]
             at += 1
-        left = agreeing(begin["before"], begin["first"]["before"], backwards=True)
-        right = agreeing(end["after"], end["first"]["after"])
+        left, right = agreeing(begin["before"], begin["source_before"], backwards=True), agreeing(end["after"], end["source_after"])
         if end["end"] + right - begin["start"] + left >= least_words:
-            yield {"start": begin["start"] - left, "end": end["end"] + right, "source": begin["first"]["row"], "source_start": begin["first"]["start"] - left}
+            yield {"start": begin["start"] - left, "end": end["end"] + right, "source": begin["source"], "source_start": begin["source_start"] - left}
 
 
 def staying(passage: dict, going: list[dict] | None, least_words: int) -> Iterator[dict]:
@@ -202,16 +207,22 @@ def repeated_passages(held: DataFrame, least_words: int) -> DataFrame:
     each = held.select(F.explode(digests("text")).alias("digest"))
     repeated = hash_filter(each.groupBy("digest").count().where("count > 1"), "digest")
     found = saved(held.select("doc_id", "row", F.inline(candidates("text", repeated))), "chunks")
-    first = found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "row", "number", "start", "before", "after")).alias("first"), F.count("*").alias("copies"))
-    matched = found.drop("doc_id").join(first.where("copies > 1").drop("copies"), ["high", "low"])
+    first = found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "row", "start", "before", "after")).alias("first"), F.count("*").alias("copies"))
+    # Inside a run of copied chunks the words around them aren't needed, so they don't travel.
+    own = found.select("high", "low", "row", "start", "end", F.when(F.col("opens"), F.col("before")).alias("before"), F.when(F.col("closes"), F.col("after")).alias("after"))
+    matched = own.join(first.where("copies > 1").drop("copies"), ["high", "low"]).where("row <> first.row or start <> first.start")
+    copied = F.struct(
+        "start", "end", "before", "after", F.col("first.row").alias("source"), F.col("first.start").alias("source_start"),
+        *[F.when(F.col(side).isNotNull(), F.col(f"first.{side}")).alias(f"source_{side}") for side in ("before", "after")],
+    )
 
     @arrow_udf(PASSAGES)
-    def joined(rows: pa.Array, repeats: pa.Array) -> pa.Array:
-        out = [list(passages(r.as_py(), c.as_py(), least_words)) for r, c in zip(rows, repeats, strict=True)]
+    def joined(repeats: pa.Array) -> pa.Array:
+        out = [list(passages(copies.as_py(), least_words)) for copies in repeats]
         return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("source", pa.int64()), ("source_start", pa.int32())])))
 
-    of_row = matched.groupBy("row").agg(F.collect_list(F.struct("number", "start", "end", "before", "after", "first")).alias("repeats"))
-    copies = saved(of_row.select("row", F.inline(joined("row", "repeats"))), "copies")
+    of_row = matched.groupBy("row").agg(F.collect_list(copied).alias("copies"))
+    copies = saved(of_row.select("row", F.inline(joined("copies"))), "copies")
     going = copies.groupBy(F.col("row").alias("source")).agg(F.collect_list(F.struct("start", "end")).alias("going"))
 
     @arrow_udf("array<struct<start: int, end: int>>")
