@@ -14,7 +14,7 @@ words and byte strings that occur in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -66,13 +66,13 @@ def _counted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
 
 
-def _in_block(texts: pa.Array, training: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _in_block(texts: pa.Array, training: np.ndarray, kinds: Sequence[Callable] = (tokens, strings)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct tokens and byte strings of the texts, each with its count in training texts."""
     done = 0
     for part in text.slices(texts):
         own = training[done : done + len(part)]
         done += len(part)
-        for values, starts in (tokens(part), strings(part)):
+        for values, starts in (kind(part) for kind in kinds):
             encoded = pa.array(values).dictionary_encode()
             taught = np.repeat(own, np.diff(starts))
             yield encoded.dictionary.to_numpy(), np.bincount(text.codes(encoded)[taught], minlength=len(encoded.dictionary))
@@ -174,7 +174,7 @@ def _scored(docs: pa.Table, known: pa.Table, n: int, v: int) -> pa.Table:
     order = np.argsort(keys)
     keys, values = keys[order], values[order]
     texts, held = pa.array([], pa.string()) if not len(docs) else docs["text"].combine_chunks(), docs["held_out"].to_numpy()
-    own = [(k, c) for k, c in _in_block(texts, ~held) if len(k) and k[0] & WORD]
+    own = [(k, c) for k, c in _in_block(texts, ~held, [tokens]) if len(k)]
     here, counts = _counted(*map(np.concatenate, zip(*own, strict=True))) if own else (keys[:0], keys[:0])
     out: list[list[np.ndarray]] = []
     for part in text.slices(texts):
