@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm.tables import hash_filter, passes, saved
+from auditlens.llm.tables import folded, hash_filter, passes, saved, unfolded
 from auditlens.session import fresh_folder
 
 #: State on disk, in stores that are closed after each batch and take no space ahead of their data.
@@ -112,9 +112,9 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts. All columns stay as they are."""
-    dropped = exact_duplicates(docs).where("not kept").select(F.col("locator.file").alias("_file"), F.col("locator.position").alias("_position"))
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_position"))
-    return placed.join(dropped, ["_file", "_position"], "left_anti").select(docs.columns)
+    dropped = exact_duplicates(docs).where("not kept").select("locator.file", "locator.position")
+    placed = docs.select(folded(docs), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"))
+    return unfolded(placed.join(dropped, ["file", "position"], "left_anti"), docs)
 
 
 def document_groups(docs: DataFrame) -> DataFrame:

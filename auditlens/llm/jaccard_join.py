@@ -25,7 +25,7 @@ from pyspark.sql.functions import arrow_udf
 
 from auditlens.llm import text
 from auditlens.llm.components import components
-from auditlens.llm.tables import hash_filter, passes, saved
+from auditlens.llm.tables import folded, hash_filter, passes, saved, unfolded
 
 COUNTERS = 20
 #: Standard deviations by which a counter stands out when it holds a frequent shingle.
@@ -249,5 +249,5 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     """``docs`` with one row of each component: the smallest id, and of equal ones the first by place. All columns stay as they are."""
     rows = near_duplicates(docs, width, percent).where("component IS NOT NULL")
     keep = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "place")).alias("keep"), F.count("*").alias("size")).where("size > 1")
-    dropped = rows.join(keep, "component").where("place <> keep.place").select(F.col("place").alias("_place"))
-    return docs.select("*", _place().alias("_place")).join(dropped, "_place", "left_anti").select(docs.columns)
+    dropped = rows.join(keep, "component").where("place <> keep.place").select("place")
+    return unfolded(docs.select(folded(docs), _place().alias("place")).join(dropped, "place", "left_anti"), docs)

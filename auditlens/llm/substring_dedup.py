@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from auditlens.llm import text
-from auditlens.llm.tables import hash_filter, saved
+from auditlens.llm.tables import folded, hash_filter, saved
 
 #: Words between cuts on average, and in a chunk at least.
 CUT_WORDS, CHUNK_WORDS = 3, 6
@@ -234,6 +234,27 @@ def repeated_passages(held: DataFrame, least_words: int) -> DataFrame:
     return kept.groupBy("row").agg(F.collect_list("part").alias("gone"))
 
 
+def _cleaned(docs: DataFrame, least_words: int) -> DataFrame:
+    """Each row of ``docs`` as ``document``, and ``clean``: its text without repeated passages, and their byte ranges."""
+    held = saved(docs.select(folded(docs), F.monotonically_increasing_id().alias("row")), "documents")
+    gone = repeated_passages(held.select("row", "document.doc_id", "document.text"), least_words)
+
+    @arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
+    def without(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return _without(texts, found)
+
+    return held.join(gone, "row", "left").select("document", without("document.text", "gone").alias("clean"))
+
+
+def _own_columns(docs: DataFrame, names: list[str]) -> list[Column]:
+    return [F.col("clean.text").alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in names]
+
+
+def without_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
+    """``docs`` as ``remove_repeated_passages`` cleans it, with its own columns alone."""
+    return _cleaned(docs, least_words).select(*_own_columns(docs, docs.columns))
+
+
 def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed``: their byte ranges in the old text.
 
@@ -248,14 +269,5 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFram
     names; a column named ``removed`` is replaced. Of equal rows the first keeps
     its text. Very long texts are read whole. An empty table gives an empty one.
     """
-    document = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]).alias("document")
-    held = saved(docs.select(document, F.monotonically_increasing_id().alias("row")), "documents")
-    gone = repeated_passages(held.select("row", "document.doc_id", "document.text"), least_words)
-
-    @arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
-    def without(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return _without(texts, found)
-
-    cleaned = held.join(gone, "row", "left").select("document", without("document.text", "gone").alias("clean"))
-    columns = [F.col("clean.text").alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns if c.lower() != "removed"]
-    return cleaned.select(*columns, F.col("clean.removed").alias("removed"))
+    columns = _own_columns(docs, [c for c in docs.columns if c.lower() != "removed"])
+    return _cleaned(docs, least_words).select(*columns, F.col("clean.removed").alias("removed"))

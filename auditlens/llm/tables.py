@@ -28,6 +28,16 @@ def identified(frame: DataFrame, purpose: str) -> DataFrame:
     return saved(frame.withColumn("row", F.monotonically_increasing_id()), purpose)
 
 
+def folded(docs: DataFrame) -> Column:
+    """All columns as one struct ``document``, so that no helper column can clash with their names."""
+    return F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]).alias("document")
+
+
+def unfolded(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from the struct that ``folded`` made of them."""
+    return rows.select(*[F.col("document").getField(c).alias(c) for c in docs.columns])
+
+
 def numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Rows with a number from 0 without gaps inside their group, in the order of ``row``.
 
