@@ -53,11 +53,11 @@ class Encoder:
         """Ids of all remembered parts in a row, and where there the ids of each of ``parts`` begin and end."""
         if len(self.flat) > REMEMBERED:
             self.forget()
-        words = parts.to_pylist()
+        words = text.objects(parts)
         new = pa.array([w for w in words if w not in self.known], pa.string())
         # Words without white space inside stay the same words in a list with one a line, which is encoded at once.
         plain = pc.match_substring_regex(new, r"^ ?[^\pZ\pC]+$")
-        listed, others = new.filter(plain).to_pylist(), new.filter(pc.invert(plain)).to_pylist()
+        listed, others = text.objects(new.filter(plain)), text.objects(new.filter(pc.invert(plain)))
         if listed:
             ids = np.array(self.tokenizer.encode("\n".join([*listed, ""]), add_special_tokens=False).ids, np.uint32)
             breaks = np.flatnonzero(ids == self.line_end)

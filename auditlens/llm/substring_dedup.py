@@ -54,7 +54,7 @@ def chunks(texts: pa.Array) -> Chunks:
     found, starts = text.words(texts)
     if not len(found):
         return Chunks(*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2, np.zeros(len(starts), np.int64), found, starts)
-    each = [xxhash.xxh3_128_intdigest(w) for w in found.dictionary.cast(pa.binary()).to_pylist()]
+    each = [xxhash.xxh3_128_intdigest(w) for w in text.objects(found.dictionary.cast(pa.binary()))]
     halves = np.array([(h >> 64, h & (1 << 64) - 1) for h in each], np.uint64)[text.codes(found)].T
     gear = halves[0].copy()
     gear[1:] += halves[0][:-1] << SHIFT
@@ -108,7 +108,7 @@ def candidates(column: Column | str, repeated: np.ndarray) -> Column:
         inner, last = at > cut.firsts[owner], at + 1 < cut.firsts[owner + 1]
         left[inner] = np.maximum(left[inner], cut.begins[at[inner] - 1] - 2)  # a cut hangs on two words before it
         right[last] = np.minimum(right[last], cut.ends[at[last] + 1])
-        word, codes = cut.words.dictionary.to_pylist(), cut.words.indices.to_numpy().tolist()
+        word, codes = text.objects(cut.words.dictionary), cut.words.indices.to_numpy().tolist()
 
         def around(starts: np.ndarray, ends: np.ndarray) -> list[str]:
             return [" ".join([word[c] for c in codes[a:b]]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]

@@ -99,7 +99,7 @@ def _counts(texts: pa.Array, model_file: str) -> pa.Array:
     if len(known) > KNOWN_WORDS:
         known.clear()
     each = np.zeros(len(parts.dictionary), np.int64)
-    for i, part in enumerate(parts.dictionary.to_pylist()):
+    for i, part in enumerate(text.objects(parts.dictionary)):
         count = known.get(part)
         if count is None:
             count = tokens_after_merging(part, rank)
