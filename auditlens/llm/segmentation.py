@@ -15,6 +15,7 @@ import math
 import zlib
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,37 +41,54 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.rank, _ = vocabulary(model_file)
         self.found = {p: (model.piece_to_id(p.replace(" ", SPACE)), -math.log(r + 2.7)) for p, r in self.rank.items()}
-        self.longest = max(map(len, self.found))
+        self.single = {p for p in self.found if len(p) == 1}
+        self.matches = ahocorasick.Automaton()
+        for piece, (i, score) in self.found.items():
+            self.matches.add_word(piece, (len(piece), score, (i,)))
+        self.matches.make_automaton()
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_score = -math.log(len(self.rank) + 2.7)
-        self.spelled = {self.byte[b]: bytes([b]) for b in range(256)} | {i: p.encode() for p, (i, _) in self.found.items()}
+        spelled = {self.byte[b]: bytes([b]) for b in range(256)} | {i: p.encode() for p, (i, _) in self.found.items()}
+        each = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self.bytes, self.sizes = np.frombuffer(b"".join(each), np.uint8), np.array([len(p) for p in each])
+        self.begins = np.cumsum(self.sizes) - self.sizes
         self.known: dict[str, list[Spelling]] = {}
 
     def best(self, word: str, n: int) -> list[Spelling]:
         """The ``n`` best spellings of a word, or all if there are fewer."""
-        size, found = len(word), self.found
+        size = len(word)
         forward, edges = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
-        for end in range(1, size + 1):
-            into = edges[end]
-            for start in range(max(0, end - self.longest), end):
-                if piece := found.get(word[start:end]):
-                    into.append((start, piece[1], (piece[0],)))
-            if word[end - 1] not in found:
-                raw = word[end - 1].encode()
-                into.append((end - 1, self.byte_score * len(raw), tuple(self.byte[b] for b in raw)))
-            forward[end] = max(forward[start] + score for start, score, _ in into)
+        hits = list(self.matches.iter(word))
+        if not self.single.issuperset(word):
+            hits += [(i, self._in_bytes(c)) for i, c in enumerate(word) if c not in self.single]
+            hits.sort()
+        for last, (length, score, ids) in hits:
+            start, end = last + 1 - length, last + 1
+            edges[end].append((start, score, ids))
+            if (reached := forward[start] + score) > forward[end]:
+                forward[end] = reached
+        # Every open entry stands for at least one spelling that is just as good as estimated, so n of them are enough.
         queue, out = [(-forward[size], size, 0.0, ())], []
-        while queue and len(out) < n:
-            _, at, behind, ids = heapq.heappop(queue)
+        while queue:
+            _, at, behind, ids = queue.pop(0)
             if not at:
                 out.append((behind, ids))
-            for start, score, own in edges[at]:
-                heapq.heappush(queue, (-(forward[start] + score + behind), start, behind + score, own + ids))
+                continue
+            queue += [(-(forward[start] + score + behind), start, behind + score, own + ids) for start, score, own in edges[at]]
+            queue.sort()
+            del queue[n - len(out) :]
         return out
 
+    def _in_bytes(self, character: str) -> tuple[int, float, tuple[int, ...]]:
+        raw = character.encode()
+        return 1, self.byte_score * len(raw), tuple(self.byte[b] for b in raw)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids spell; the space before the first word is dropped."""
-        return b"".join(map(self.spelled.__getitem__, ids.tolist()))[1:].decode()
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.arange(sizes.sum()) + np.repeat(self.begins[ids] - ends + sizes, sizes)
+        return self.bytes[places].tobytes()[1:].decode()
 
 
 @functools.cache
@@ -96,12 +114,12 @@ def combined(losses: list[list[float]], n: int) -> list[tuple[float, dict[int, i
 def spellings(texts: pa.Array, model_file: str, n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
     """For each text its ``n`` best spellings: score and ids. An empty text has one, without ids."""
     model = pieces(model_file)
-    if len(model.known) > KNOWN_WORDS // 4:
+    if len(model.known) > KNOWN_WORDS // 2:
         model.known.clear()
     parts, starts = text.parts(spaced(texts), apart(model_file))
     encoded = parts.dictionary_encode()
     best = []
-    for word in encoded.dictionary.to_pylist():
+    for word in text.objects(encoded.dictionary):
         if (own := model.known.get(word)) is None:
             own = model.best(word, n)
             if len(word) < 40:
@@ -168,7 +186,7 @@ def ranked_spellings(docs: DataFrame, model_file: str, n: int = 4) -> DataFrame:
             doc = 0
             for part in text.slices(batch["text"]):  # one batch for each, as ids take more room than the text
                 rows, owners = [], []
-                plain = pc.replace_substring(part, SPACE, " ").to_pylist()
+                plain = text.objects(pc.replace_substring(part, SPACE, " "))
                 for value, found in zip(plain, spellings(part, model_file, n), strict=True):
                     rows += [(i, score, len(ids), zlib.crc32(ids.astype("<u4")), model.decode(ids) == value, ids) for i, (score, ids) in enumerate(found)]
                     owners += [doc] * len(found)
