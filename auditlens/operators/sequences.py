@@ -11,7 +11,7 @@ time buckets with a range residual.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions.identity import principal
@@ -72,10 +72,11 @@ def logging_after_stop(events: DataFrame, default_window_s: int = 3600, bucket_s
     """For each logging stop, the events still recorded after it, up to the next call
     on that trail (or an hour when none follows).
 
-    This is a range join of few stops against all events. Each stop is spread
-    over the clock buckets its window covers and each event sits in one
-    bucket, so the join is an equi-join on the bucket with a time residual;
-    adaptive execution splits a hot bucket on the event side.
+    Events are counted per instant and per clock bucket, and running totals over
+    the buckets say how many came before each. The events of a window are the
+    difference of two totals, so only the buckets where it begins and ends are
+    looked into, however long it is and however many windows overlap. The
+    running totals need one row per bucket of history, whatever the traffic.
     """
     stops = (
         logging_impairment(events)
@@ -90,36 +91,54 @@ def logging_after_stop(events: DataFrame, default_window_s: int = 3600, bucket_s
             ).alias("window_end"),
         )
     )
-    # Stops with the same window see the same events, so each distinct window
-    # is matched once and the result joined back to every stop row.
-    windows = stops.select("stop_time", "window_end").distinct()
-    first_bucket = F.floor(F.unix_seconds("stop_time") / bucket_seconds)
-    last_bucket = F.floor(F.unix_seconds("window_end") / bucket_seconds)
-    spread = windows.select(
-        "stop_time",
-        "window_end",
-        F.explode(F.sequence(first_bucket, F.greatest(first_bucket, last_bucket))).alias("_bucket"),
-    )
-    times = events.select(event_time().alias("t")).where(F.col("t").isNotNull())
-    times = times.withColumn("_bucket", F.floor(F.unix_seconds("t") / bucket_seconds))
-    matched = spread.join(times, "_bucket").where(
-        (F.col("t") > F.col("stop_time")) & (F.col("t") <= F.col("window_end"))
+    edges = stops.select(F.explode(F.array("stop_time", "window_end")).alias("edge")).distinct()
+    until = _events_until(events, edges, bucket_seconds)
+    at_stop = until.select(F.col("edge").alias("stop_time"), F.col("seen").alias("_before"))
+    at_end = until.select(F.col("edge").alias("window_end"), F.col("seen").alias("_seen"), F.col("latest").alias("_latest"))
+    after = F.col("_seen") - F.col("_before")
+    out = (
+        stops.join(at_stop, "stop_time")
+        .join(at_end, "window_end")
+        .withColumn("events_after", after)
+        .withColumn("last_event_time", F.when(after > 0, F.col("_latest")))
     )
-    per_window = matched.groupBy("stop_time", "window_end").agg(
-        F.count(F.lit(1)).alias("events_after"), F.max("t").alias("last_event_time")
-    )
-    out = stops.join(per_window, ["stop_time", "window_end"], "left")
     return out.select(
         "dt",
         "trail_name",
         "stop_time",
         "window_end",
-        F.coalesce("events_after", F.lit(0)).cast("long").alias("events_after"),
+        "events_after",
         "last_event_time",
         seconds_between("stop_time", "last_event_time").alias("seconds_recorded_after"),
     )
 
 
+def _events_until(events: DataFrame, edges: DataFrame, bucket_seconds: int) -> DataFrame:
+    """For each instant ``edge``, how many events there are up to it (``seen``) and the time of the last one (``latest``)."""
+
+    def bucket(ts: str) -> Column:
+        return F.floor(F.unix_seconds(ts) / bucket_seconds).alias("_bucket")
+
+    instants = events.select(event_time().alias("t")).where(F.col("t").isNotNull()).groupBy("t").agg(F.count(F.lit(1)).alias("n"))
+    instants = instants.select("t", "n", bucket("t"))
+    edges = edges.select("edge", bucket("edge"))
+    # Buckets of edges without events are added, so that every edge finds its total.
+    empty = edges.select("_bucket", F.lit(0).cast("long").alias("n"), F.lit(None).cast("timestamp").alias("t"))
+    totals = instants.select("_bucket", "n", "t").unionByName(empty).groupBy("_bucket").agg(F.sum("n").alias("n"), F.max("t").alias("t"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    running = totals.select("_bucket", F.sum("n").over(earlier).alias("_n"), F.max("t").over(earlier).alias("_t"))
+    within = edges.join(instants, "_bucket").where(F.col("t") <= F.col("edge")).groupBy("edge").agg(F.sum("n").alias("n"), F.max("t").alias("t"))
+    return (
+        edges.join(running, "_bucket")
+        .join(within, "edge", "left")
+        .select(
+            "edge",
+            (F.coalesce("_n", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("seen"),
+            F.coalesce("t", "_t").alias("latest"),
+        )
+    )
+
+
 def principal_sessions(events: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Cut each principal's activity into sessions separated by more than ``gap_s`` of silence.
 

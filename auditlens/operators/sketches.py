@@ -2,13 +2,13 @@
 quantiles, heavy hitters and burst-threshold percentiles.
 
 Every estimate is a mergeable aggregate (HyperLogLog++, Greenwald-Khanna
-summaries, per-key counters), so partial results combine map-side and no
+summaries, frequent-items sketches), so partial results combine map-side and no
 group is ever materialised in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.identity import principal
@@ -53,21 +53,24 @@ def approx_api_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def heavy_hitter_principals(events: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Per day, the principals making at least ``min_share`` of all calls.
+def heavy_hitter_principals(events: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Per day, the principals making at least ``min_share`` of all calls, with estimated counts.
 
-    Per-(day, principal) counters combine map-side, so memory per task is
-    bounded by the number of distinct callers it sees, not by call volume;
-    the day total is a window over those counters. Counts are exact, which
-    is within any estimate tolerance. Calls without a principal count in the
+    A frequent-items sketch per day keeps at most ``tracked`` callers, however
+    many there are, and sketches of several tasks merge. It never counts a
+    caller too low, and too high by at most 3.5 / (4/3 * ``tracked``) of the
+    day's calls (0.03 % here). So every caller with that share is reported,
+    and none that is below it by more than the error. With fewer callers than
+    ``tracked`` the counts are exact. Calls without a principal count in the
     day total only.
     """
-    per = events.groupBy("dt", principal().alias("principal")).agg(F.count(F.lit(1)).alias("est_calls"))
-    day_rows = F.sum("est_calls").over(Window.partitionBy("dt"))
+    most = int(1.1 / min_share) + 2  # no more callers can have that share, even as estimated
+    top = F.call_function("approx_top_k", principal(), F.lit(most), F.lit(tracked))
+    days = events.groupBy("dt").agg(F.count(F.lit(1)).alias("day_rows"), top.alias("_top"))
     return (
-        per.withColumn("day_rows", day_rows.cast("long"))
-        .where(F.col("principal").isNotNull() & (F.col("est_calls") >= F.lit(min_share) * F.col("day_rows")))
-        .select("dt", "principal", "est_calls", "day_rows")
+        days.select("dt", "day_rows", F.inline("_top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(min_share) * F.col("day_rows")))
+        .select("dt", F.col("item").alias("principal"), F.col("count").alias("est_calls"), "day_rows")
     )
 
 

@@ -51,6 +51,17 @@ def test_api_quantiles_rank_error(spark, sf001):
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= slack
 
 
+def test_heavy_hitters_keep_their_limits_with_more_callers_than_tracked(spark):
+    # Made-up traffic: 60,000 callers with one call each around three busy ones, and calls without a caller.
+    n = 200_000
+    busy = "CASE WHEN id < 2000 THEN 'one-percent' WHEN id < 3780 THEN 'just-below' WHEN id < 43780 THEN 'hot' WHEN id < 100000 THEN NULL ELSE concat('u', id % 60000) END"
+    rows = spark.range(0, n, 1, 8).selectExpr("'2026/09/19' AS dt", f"named_struct('userName', {busy}, 'arn', CAST(NULL AS STRING)) AS userIdentity")
+    got = {r.principal: r for r in sketches.heavy_hitter_principals(rows.repartition(16)).collect()}
+    assert set(got) == {"one-percent", "hot"}
+    assert all(r.day_rows == n for r in got.values())
+    assert abs(got["one-percent"].est_calls - 2000) <= n // 1000 and abs(got["hot"].est_calls - 40000) <= n // 1000
+
+
 def test_burst_threshold_baseline_matches_brute_force(spark, sf001):
     events = _events(spark, sf001)
     groups = detections.discovery_buckets(events).where(F.col("bucket_start").isNotNull()).toPandas()
