@@ -1,12 +1,11 @@
 """Removing passages that several documents share.
 
-Texts are cut by a gear hash, which rolls over the words and cuts wherever it
-falls below a threshold. As cuts depend on the nearest words alone, text that is
-put in or taken out moves no others, and a copied passage is cut like its
-original. A chunk begins at every cut and ends at a later one, so that it is
-never so short that it is repeated by chance. Chunks with the same digest are
-copies of the first one. Copies that follow each other as their originals do
-form a passage, which then grows at both ends as long as the words agree.
+Of every few neighbouring runs of words, the one with the smallest hash is a
+chunk (winnowing). The choice depends on these words alone, so a copied passage
+has the chunks of its original, and one that is long enough has at least one.
+Chunks with the same digest are copies of the first one. Copies that follow each
+other as their originals do form a passage, which then grows at both ends as long
+as the words agree.
 
 Only what stays in the original is taken out of the copy, so every passage that
 goes is still whole in one place.
@@ -23,19 +22,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from auditlens.llm import text
-from auditlens.llm.tables import folded, hash_filter, saved
+from auditlens.llm.tables import folded, hash_filter, passes, saved
 
-#: Words between cuts on average, and in a chunk at least.
-CUT_WORDS, CHUNK_WORDS = 3, 6
-#: Shift of the gear hash per word: 32 of 64 bits let the last two words count.
-SHIFT = np.uint64(32)
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-#: Words that a passage can grow by at each end, where no other chunk begins or ends before.
-EDGE_WORDS = 16
-PASSAGES = "array<struct<start: int, end: int, source: bigint, source_start: int>>"
+#: Bits of the filter over repeated chunks, as a power of two: 8 MB, which tells tens of millions of chunks from others.
+REPEATED_BITS = 26
+CLEAN = "struct<text: string, removed: array<struct<start: int, end: int>>>"
+RANGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 class Chunks(NamedTuple):
@@ -50,36 +47,60 @@ class Chunks(NamedTuple):
     starts: np.ndarray  # where each text's words start
 
 
-def chunks(texts: pa.Array) -> Chunks:
+def chunk_words(least_words: int) -> int:
+    """Words in a chunk, so that any ``least_words`` words have as many neighbouring runs as one chunk is chosen from."""
+    return (least_words + 1) // 2
+
+
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest (``best``) of every ``width`` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def chosen(hashes: np.ndarray, whole: np.ndarray, width: int) -> np.ndarray:
+    """Places of the hashes that are the smallest of ``width`` neighbours, in any of the windows that ``whole`` marks.
+
+    Words that repeat over and over have many equal smallest ones. Of these, the first, the last and one in every ``width`` count.
+    """
+    edge = np.zeros(width - 1, np.uint64)
+    least = np.where(whole, sliding(np.minimum, hashes, width), np.uint64(0))
+    at = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, least, edge]), width) == hashes)
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (hashes[at[1:]] != hashes[at[:-1]]) | (np.diff(at) >= width)
+    step = (at - at[new[:-1]][np.cumsum(new[:-1]) - 1]) // width
+    return at[new[:-1] | new[1:] | (np.diff(step, prepend=0) != 0)]
+
+
+def chunks(texts: pa.Array, size: int) -> Chunks:
     found, starts = text.words(texts)
-    if not len(found):
+    if len(found) < 2 * size - 1:
         return Chunks(*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2, np.zeros(len(starts), np.int64), found, starts)
     each = [xxhash.xxh3_128_intdigest(w) for w in text.objects(found.dictionary.cast(pa.binary()))]
     halves = np.array([(h >> 64, h & (1 << 64) - 1) for h in each], np.uint64)[text.codes(found)].T
-    gear = halves[0].copy()
-    gear[1:] += halves[0][:-1] << SHIFT
-    cut = np.ones(len(found) + 1, bool)
-    cut[1:] = text.mixed(gear) < np.uint64((1 << 64) // CUT_WORDS)
-    cut[starts] = True
-    cuts = np.flatnonzero(cut)
-    stop = starts[np.searchsorted(starts, cuts, "right").clip(max=len(starts) - 1)]  # where the text ends
-    begins = cuts[cuts + CHUNK_WORDS <= stop]
-    ends = cuts[np.searchsorted(cuts, begins + CHUNK_WORDS)]
 
     def digest(half: np.ndarray, base: int) -> np.ndarray:
         """Sums of word hashes times powers of the base give the hash of any run in one step."""
         powers, inverse = (np.cumprod(np.full(len(half), b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(half * powers)])
-        return text.mixed((total[ends] - total[begins]) * inverse[begins])
+        return text.mixed((total[size:] - total[:-size]) * inverse[: len(half) - size + 1])
 
-    return Chunks(*map(digest, halves, BASES), begins, ends, np.searchsorted(begins, starts), found, starts)
+    high, low = map(digest, halves, BASES)
+    stop = np.repeat(starts[1:], np.diff(starts))  # where each word's text ends
+    needed = 2 * size - 1
+    begins = chosen(high, np.arange(needed, len(found) + 1) <= stop[: len(found) - needed + 1], size)
+    return Chunks(high[begins], low[begins], begins, begins + size, np.searchsorted(begins, starts), found, starts)
 
 
-def digests(column: Column | str) -> Column:
+def digests(column: Column | str, size: int) -> Column:
     """One half of the digest of each of a text's chunks."""
 
     def found(texts: pa.Array) -> pa.Array:
-        cut = chunks(texts)
+        cut = chunks(texts, size)
         return pa.ListArray.from_arrays(pa.array(cut.firsts.astype(np.int32)), pa.array(cut.high.view(np.int64)))
 
     @arrow_udf("array<bigint>")
@@ -89,65 +110,90 @@ def digests(column: Column | str) -> Column:
     return hashes(column)
 
 
-def candidates(column: Column | str, repeated: np.ndarray) -> Column:
-    """Each text's chunks that may occur again, with the words up to where the chunks beside them begin and end.
+def candidates(column: Column | str, repeated: np.ndarray, size: int) -> Column:
+    """Each text's chunks that may occur again, with the number of their first word.
 
-    If more words agreed, those chunks would be copies too. ``opens`` and ``closes``
-    tell whether a chunk is the first or last of several that may occur again.
     ``repeated`` is a filter made by ``hash_filter`` of the digests that occur more than once.
     """
 
     def found(texts: pa.Array) -> pa.Array:
-        cut = chunks(texts)
+        cut = chunks(texts, size)
         at = np.flatnonzero(text.in_filter(cut.high, repeated))
         owner = np.searchsorted(cut.firsts, at, "right") - 1
-        begin, end = cut.begins[at], cut.ends[at]
-        left, right = np.maximum(begin - EDGE_WORDS, cut.starts[owner]), np.minimum(end + EDGE_WORDS, cut.starts[owner + 1])
-        opens, closes = np.ones((2, len(at)), bool)
-        opens[1:] = closes[:-1] = (np.diff(at) > 1) | (np.diff(owner) > 0)
-        inner, last = at > cut.firsts[owner], at + 1 < cut.firsts[owner + 1]
-        left[inner] = np.maximum(left[inner], cut.begins[at[inner] - 1] - 2)  # a cut hangs on two words before it
-        right[last] = np.minimum(right[last], cut.ends[at[last] + 1])
-        word, codes = text.objects(cut.words.dictionary), cut.words.indices.to_numpy().tolist()
-
-        def around(starts: np.ndarray, ends: np.ndarray) -> list[str]:
-            return [" ".join([word[c] for c in codes[a:b]]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-
-        each = text.struct({
-            "high": cut.high[at].view(np.int64), "low": cut.low[at].view(np.int64),
-            "start": (begin - cut.starts[owner]).astype(np.int32), "end": (end - cut.starts[owner]).astype(np.int32),
-            "before": around(left, begin), "after": around(end, right), "opens": opens, "closes": closes,
-        })
+        each = text.struct({"high": cut.high[at].view(np.int64), "low": cut.low[at].view(np.int64), "start": (cut.begins[at] - cut.starts[owner]).astype(np.int32)})
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, cut.firsts).astype(np.int32)), each)
 
-    @arrow_udf("array<struct<high: bigint, low: bigint, start: int, end: int, before: string, after: string, opens: boolean, closes: boolean>>")
+    @arrow_udf("array<struct<high: bigint, low: bigint, start: int>>")
     def repeats(texts: pa.Array) -> pa.Array:
         return text.by_slices(found)(texts)
 
     return repeats(column)
 
 
-def agreeing(a: str | None, b: str | None, backwards: bool = False) -> int:
-    """How many words two texts share from their start on, or backwards from their end."""
-    step = -1 if backwards else 1
-    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip((a or "").split()[::step], (b or "").split()[::step], strict=False)))
-
-
-def passages(copies: list[dict], least_words: int) -> Iterator[dict]:
-    """Passages of one text that are copies, from its copied chunks and the place of each one's first occurrence."""
+def runs(copies: list[dict], size: int) -> Iterator[dict]:
+    """Copied chunks of one text, with those as one that follow each other as their first occurrences do."""
     copies.sort(key=lambda chunk: chunk["start"])
     at = 0
     while at < len(copies):
         begin = end = copies[at]
         at += 1
-        while at < len(copies) and copies[at]["start"] <= end["end"] and copies[at]["source"] == end["source"]:
+        while at < len(copies) and copies[at]["start"] <= end["start"] + size and copies[at]["source"] == end["source"]:
             if copies[at]["source_start"] - end["source_start"] != copies[at]["start"] - end["start"]:
                 break
             end = copies[at]
             at += 1
-        left, right = agreeing(begin["before"], begin["source_before"], backwards=True), agreeing(end["after"], end["source_after"])
-        if end["end"] + right - begin["start"] + left >= least_words:
-            yield {"start": begin["start"] - left, "end": end["end"] + right, "source": begin["source"], "source_start": begin["source_start"] - left}
+        yield {**begin, "end": end["start"] + size, "source_end": end["source_start"] + size}
+
+
+def surroundings(held: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    """``places`` (``row``, ``start``, ``end``) with as many words ``before`` and ``after`` them as can agree without another chunk."""
+
+    @arrow_udf("array<struct<start: int, end: int, before: string, after: string>>")
+    def around(texts: pa.Array, places: pa.Array) -> pa.Array:
+        out = []
+        for number, wanted in enumerate(places.to_pylist()):
+            found, _ = text.words(texts.slice(number, 1))
+            word, codes = text.objects(found.dictionary), text.codes(found)
+            sides = [(codes[max(p["start"] - size + 1, 0) : p["start"]], codes[p["end"] : p["end"] + size - 1]) for p in wanted]
+            out.append([{**p, "before": " ".join([word[c] for c in a]), "after": " ".join([word[c] for c in b])} for p, (a, b) in zip(wanted, sides, strict=True)])
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("before", pa.string()), ("after", pa.string())])))
+
+    of_row = saved(places.distinct().groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("places")), "places")
+    texts = held.select("row", "text").where(among_rows(of_row))
+    return saved(texts.join(of_row, "row").select("row", F.inline(around("text", "places"))), "surroundings")
+
+
+def among_rows(rows: DataFrame) -> Column:
+    """Whether ``row`` may be one of ``rows``, so that most other texts need not travel to be joined with these."""
+    return passes(F.xxhash64("row"), hash_filter(rows.select(F.xxhash64("row").alias("hash")), "hash"))
+
+
+def agreeing(a: str, b: str, backwards: bool = False) -> int:
+    """How many words two texts share from their start on, or backwards from their end."""
+    step = -1 if backwards else 1
+    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(a.split(" ")[::step], b.split(" ")[::step], strict=False))) if a and b else 0
+
+
+@arrow_udf(T.StructType([T.StructField("left", T.IntegerType()), T.StructField("right", T.IntegerType())]))
+def growth(before: pa.Array, source_before: pa.Array, after: pa.Array, source_after: pa.Array) -> pa.Array:
+    """How many words before and after a copy agree with those around its original."""
+    left = [agreeing(a, b, backwards=True) for a, b in zip(text.objects(before), text.objects(source_before), strict=True)]
+    right = [agreeing(a, b) for a, b in zip(text.objects(after), text.objects(source_after), strict=True)]
+    return text.struct({"left": pa.array(left, pa.int32()), "right": pa.array(right, pa.int32())})
+
+
+def joined_ranges(ranges: list[dict]) -> Iterator[dict]:
+    """The ranges in order, with those that overlap or touch as one."""
+    last = None
+    for each in sorted(ranges, key=lambda r: r["start"]):
+        if last and each["start"] <= last["end"]:
+            last["end"] = max(last["end"], each["end"])
+            continue
+        if last:
+            yield last
+        last = dict(each)
+    if last:
+        yield last
 
 
 def staying(passage: dict, going: list[dict] | None, least_words: int) -> Iterator[dict]:
@@ -199,36 +245,43 @@ def _without(texts: pa.Array, found: pa.Array) -> pa.Array:
             value = b"".join([*kept, raw[at:]]).decode()
         left.append(value)
         spans.append(gone)
-    return text.struct({"text": pa.array(left, pa.string()), "removed": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))})
+    return text.struct({"text": pa.array(left, pa.string()), "removed": pa.array(spans, RANGES)})
 
 
 def repeated_passages(held: DataFrame, least_words: int) -> DataFrame:
     """``row`` and the ranges of words (``gone``) to take out, for rows with an id (``row``), ``doc_id`` and ``text``."""
-    each = held.select(F.explode(digests("text")).alias("digest"))
-    repeated = hash_filter(each.groupBy("digest").count().where("count > 1"), "digest")
-    found = saved(held.select("doc_id", "row", F.inline(candidates("text", repeated))), "chunks")
-    first = found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "row", "start", "before", "after")).alias("first"), F.count("*").alias("copies"))
-    # Inside a run of copied chunks the words around them aren't needed, so they don't travel.
-    own = found.select("high", "low", "row", "start", "end", F.when(F.col("opens"), F.col("before")).alias("before"), F.when(F.col("closes"), F.col("after")).alias("after"))
-    matched = own.join(first.where("copies > 1").drop("copies"), ["high", "low"]).where("row <> first.row or start <> first.start")
-    copied = F.struct(
-        "start", "end", "before", "after", F.col("first.row").alias("source"), F.col("first.start").alias("source_start"),
-        *[F.when(F.col(side).isNotNull(), F.col(f"first.{side}")).alias(f"source_{side}") for side in ("before", "after")],
-    )
-
-    @arrow_udf(PASSAGES)
+    size = chunk_words(least_words)
+    each = held.select(F.explode(digests("text", size)).alias("digest"))
+    repeated = hash_filter(each.groupBy("digest").count().where("count > 1"), "digest", REPEATED_BITS)
+    found = saved(held.select("doc_id", "row", F.inline(candidates("text", repeated, size))), "chunks")
+    first = found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.count("*").alias("copies"))
+    matched = found.drop("doc_id").join(first.where("copies > 1").drop("copies"), ["high", "low"]).where("row <> first.row or start <> first.start")
+
+    @arrow_udf("array<struct<start: int, end: int, source: bigint, source_start: int, source_end: int>>")
     def joined(repeats: pa.Array) -> pa.Array:
-        out = [list(passages(copies.as_py(), least_words)) for copies in repeats]
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("source", pa.int64()), ("source_start", pa.int32())])))
+        fields = [("start", pa.int32()), ("end", pa.int32()), ("source", pa.int64()), ("source_start", pa.int32()), ("source_end", pa.int32())]
+        return pa.array([list(runs(copies, size)) for copies in repeats.to_pylist()], pa.list_(pa.struct(fields)))
+
+    of_row = matched.groupBy("row").agg(F.collect_list(F.struct("start", F.col("first.row").alias("source"), F.col("first.start").alias("source_start"))).alias("copies"))
+    whole = saved(of_row.select("row", F.inline(joined("copies"))), "runs")
+    originals = whole.select("source", "source_start", "source_end")
+    near = surroundings(held, whole.select("row", "start", "end").union(originals), size)
+    beside = whole.join(near, ["row", "start", "end"]).join(near.toDF(*originals.columns, "source_before", "source_after"), originals.columns)
+    grown = beside.withColumn("more", growth("before", "source_before", "after", "source_after"))
+    found_passages = grown.selectExpr("row", "start - more.left AS start", "end + more.right AS end", "source", "source_start - more.left AS source_start")
+    copies = saved(found_passages, "copies").where(F.col("end") - F.col("start") >= least_words)
+
+    @arrow_udf("array<struct<start: int, end: int>>")
+    def merged(ranges: pa.Array) -> pa.Array:
+        return pa.array([list(joined_ranges(r)) for r in ranges.to_pylist()], RANGES)
 
-    of_row = matched.groupBy("row").agg(F.collect_list(copied).alias("copies"))
-    copies = saved(of_row.select("row", F.inline(joined("copies"))), "copies")
-    going = copies.groupBy(F.col("row").alias("source")).agg(F.collect_list(F.struct("start", "end")).alias("going"))
+    of_source = copies.groupBy(F.col("row").alias("source")).agg(F.collect_list(F.struct("start", "end")).alias("going"))
+    going = of_source.select("source", merged("going").alias("going"))
 
     @arrow_udf("array<struct<start: int, end: int>>")
     def safe(copy: pa.Array, going: pa.Array) -> pa.Array:
         out = [list(staying(c, g, least_words)) for c, g in zip(copy.to_pylist(), going.to_pylist(), strict=True)]
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+        return pa.array(out, RANGES)
 
     kept = copies.join(going, "source", "left").select("row", F.explode(safe(F.struct("start", "end", "source_start"), "going")).alias("part"))
     return kept.groupBy("row").agg(F.collect_list("part").alias("gone"))
@@ -237,13 +290,16 @@ def repeated_passages(held: DataFrame, least_words: int) -> DataFrame:
 def _cleaned(docs: DataFrame, least_words: int) -> DataFrame:
     """Each row of ``docs`` as ``document``, and ``clean``: its text without repeated passages, and their byte ranges."""
     held = saved(docs.select(folded(docs), F.monotonically_increasing_id().alias("row")), "documents")
-    gone = repeated_passages(held.select("row", "document.doc_id", "document.text"), least_words)
+    gone = saved(repeated_passages(held.select("row", "document.doc_id", "document.text"), least_words), "passages")
 
-    @arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
+    @arrow_udf(CLEAN)
     def without(texts: pa.Array, found: pa.Array) -> pa.Array:
         return _without(texts, found)
 
-    return held.join(gone, "row", "left").select("document", without("document.text", "gone").alias("clean"))
+    touched = among_rows(gone)
+    changed = held.where(touched).join(gone, "row", "left").select("document", without("document.text", "gone").alias("clean"))
+    same = held.where(~touched).select("document", F.struct(F.col("document.text").alias("text"), F.array().alias("removed")).cast(CLEAN).alias("clean"))
+    return changed.union(same)
 
 
 def _own_columns(docs: DataFrame, names: list[str]) -> list[Column]:
@@ -260,9 +316,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFram
 
     A passage is repeated when its words, ``least_words`` or more, occur in the
     same order earlier, by ``doc_id`` (null first) and place in the table; the
-    earlier one stays, whole. White space between words may differ. A passage
-    is found if a chunk lies inside it, which fails for a few in a thousand of 25
-    words and for hardly any of 50. A text that repeats a few words over and over
+    earlier one stays, whole. White space between words may differ. A text that repeats a few words over and over
     is no copy of itself and stays.
 
     Null texts stay null, and other columns stay as they are, whatever their

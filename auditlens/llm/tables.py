@@ -19,7 +19,7 @@ def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """The frame written to the session's shared checkpoint folder and read again, so that a lost executor costs no earlier step."""
     spark: SparkSession = frame.sparkSession
     path = fresh_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -56,22 +56,21 @@ def numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
     )
 
 
-def hash_filter(frame: DataFrame, column: str) -> np.ndarray:
-    """A filter of 2 MB over a column of 64-bit hashes, whatever its number of rows.
+def hash_filter(frame: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndarray:
+    """A filter of 2 ** ``size`` bits (2 MB) over a column of 64-bit hashes, whatever its number of rows.
 
     It marks the low bits of each hash, so it lets all of these values pass and
     most others not. The more values, the less it holds back.
     """
-    bit = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    bit = F.col(column).bitwiseAND((1 << size) - 1) + 1
     maps = frame.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    out = np.zeros((1 << size) // 8, np.uint8)
     for bucket, bits in maps.collect():
-        size = len(bits)
-        out[(bucket - 1) * size : bucket * size] = np.frombuffer(bits, np.uint8)
+        out[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
     return out
 
 
-def passes(column: str, bits: np.ndarray) -> Column:
+def passes(column: Column | str, bits: np.ndarray) -> Column:
     """Whether a 64-bit hash may be among those that the filter was made of."""
 
     @arrow_udf("boolean")

@@ -254,6 +254,15 @@ def test_every_shared_run_of_words_goes_whole(stored):
     assert got[100].text == rows[-2][1] and got[101].text == rows[-1][1]
 
 
+def test_chunks_are_few_and_every_shared_run_has_one():
+    own, shared = made_up(400, 71, words=40, vocabulary=3000), made_up(200, 72, words=25, vocabulary=3000)
+    texts = [f"{own[2 * i + k]} {p} {own[2 * i + k]}" for i, p in enumerate(shared) for k in (0, 1)]
+    cut = substring_dedup.chunks(pa.array([*texts, "again " * 5000]), substring_dedup.chunk_words(25))
+    each = [set(cut.high[a:b].tolist()) for a, b in zip(cut.firsts, cut.firsts[1:])]
+    assert all(each[2 * i] & each[2 * i + 1] for i in range(200))
+    assert sum(map(len, each[:-1])) < (len(cut.words) - 5000) / 6 and cut.firsts[-1] - cut.firsts[-2] < 5000 / 12
+
+
 def test_a_passage_that_goes_is_still_whole_elsewhere(stored):
     words = made_up(1, 31, words=400, vocabulary=5000)[0].split()
     rows = [(1, words[:25]), (2, words[:26]), (3, words[1:26]), (4, words[100:200]), (5, words[150:260]), (6, words[190:300]), (7, words[100:300]), (8, words[180:230])]
