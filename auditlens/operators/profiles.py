@@ -311,56 +311,31 @@ def misfiled_events(events: DataFrame) -> DataFrame:
 def data_quality_summary(events: DataFrame) -> DataFrame:
     """Per region and day, the defects that silently hide findings.
 
-    Exact repeats need a comparison over every column, but shuffling whole
-    rows would move the entire table. Rows are first counted per
-    (region, day, 64-bit hash of the row): a hash seen once is a distinct
-    row. Only rows whose hash repeats, which include every exact repeat, are
-    then grouped by their full content. The result is exact; the wide
-    shuffle covers the repeats only.
+    Rows are equal when the SHA-256 digests of all their columns are. Copies of
+    an event have its id too, so one move of ids, digests and flags brings both
+    kinds of repeats together, and whole rows stay where they are.
     """
-    cols = events.columns
     t = event_time()
     rp = F.col("requestParameters")
-    flags = events.select(
-        "region",
-        "dt",
-        "eventId",
-        F.xxhash64(*cols).alias("_h"),
-        (~is_iso8601("eventTime")).cast("int").alias("_bad_time"),
-        (F.col("userIdentity").isNull() | F.col("userIdentity.type").isNull()).cast("int").alias("_null_identity"),
-        F.col("sourceIPAddress").isNull().cast("int").alias("_null_ip"),
-        F.coalesce(t.isNotNull() & (utc_date_text(t) != F.col("dt")), F.lit(False)).cast("int").alias("_misfiled"),
-        (rp.isNotNull() & ~F.coalesce(is_valid_json(rp), F.lit(True))).cast("int").alias("_bad_json"),
-    )
-    per_hash = flags.groupBy("region", "dt", "_h").agg(F.count(F.lit(1)).alias("_n"))
-    repeated_hashes = per_hash.where(F.col("_n") > 1).select("region", "dt", "_h")
-    candidates = events.withColumn("_h", F.xxhash64(*cols)).join(repeated_hashes, ["region", "dt", "_h"], "left_semi")
-    distinct_candidates = (
-        candidates.drop("_h").distinct().groupBy("region", "dt").agg(F.count(F.lit(1)).alias("_dc"))
-    )
-    singles = per_hash.where(F.col("_n") == 1).groupBy("region", "dt").agg(F.count(F.lit(1)).alias("_ds"))
-    totals = flags.groupBy("region", "dt").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("_bad_time").cast("long").alias("bad_time"),
-        F.sum("_null_identity").cast("long").alias("null_identity"),
-        F.sum("_null_ip").cast("long").alias("null_source_ip"),
-        (F.count(F.lit(1)) - F.countDistinct("eventId")).cast("long").alias("repeated_ids"),
-        F.sum("_misfiled").cast("long").alias("misfiled"),
-        F.sum("_bad_json").cast("long").alias("bad_json"),
-    )
-    out = totals.join(singles, ["region", "dt"], "left").join(distinct_candidates, ["region", "dt"], "left")
-    distinct_rows = F.coalesce("_ds", F.lit(0)) + F.coalesce("_dc", F.lit(0))
-    return out.select(
-        "region",
-        "dt",
-        "rows",
-        "bad_time",
-        "null_identity",
-        "null_source_ip",
-        (F.col("rows") - distinct_rows).cast("long").alias("repeated_rows"),
-        "repeated_ids",
-        "misfiled",
-        "bad_json",
+    content = F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"})
+    defects = {
+        "bad_time": ~is_iso8601("eventTime"),
+        "null_identity": F.col("userIdentity").isNull() | F.col("userIdentity.type").isNull(),
+        "null_source_ip": F.col("sourceIPAddress").isNull(),
+        "misfiled": F.coalesce(t.isNotNull() & (utc_date_text(t) != F.col("dt")), F.lit(False)),
+        "bad_json": rp.isNotNull() & ~F.coalesce(is_valid_json(rp), F.lit(True)),
+    }
+    day = ["region", "dt"]
+    flags = events.select(*day, "eventId", F.unhex(F.sha2(content, 256)).alias("_digest"), *[c.cast("byte").alias(n) for n, c in defects.items()])
+    sums = [F.sum(n).alias(n) for n in defects]
+    per_row = flags.repartition(*day, "eventId").groupBy(*day, "eventId", "_digest").agg(F.count(F.lit(1)).alias("rows"), *sums)
+    per_event = per_row.groupBy(*day, "eventId").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("_distinct"), *sums)
+    return per_event.groupBy(*day).agg(
+        F.sum("rows").alias("rows"),
+        *sums[:3],
+        (F.sum("rows") - F.sum("_distinct")).alias("repeated_rows"),
+        (F.sum("rows") - F.count("eventId")).alias("repeated_ids"),
+        *sums[3:],
     )
 
 
