@@ -12,17 +12,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from auditlens.llm import text
-from auditlens.llm.tables import folded, unfolded
+from auditlens.llm.tables import folded, saved, unfolded
 
 BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 20_000
 #: Counts per bucket, dealt as in the raw corpus, that the trusted side begins with; they keep rare words neutral.
 PRIOR = 20
+#: Ranges of scores, as parts of 1, that documents are counted in before the threshold is sought.
+SCORE_PARTS = 1024
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MEASURES = "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint, score: double>"
 
@@ -50,10 +51,9 @@ def _counts(batches, buckets=BUCKETS):
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log of its share in trusted documents over its share in all documents.
 
-    ``trusted`` has the ids of trusted documents, at most ``TRUSTED_DOCUMENTS``
-    of which are used; the raw side counts every document.
+    ``trusted`` has the ids of trusted documents; the raw side counts every document.
     """
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
     counted = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(_counts, "bucket bigint, raw bigint, trusted bigint")
     totals = np.zeros((2, BUCKETS))
     for bucket, raw, own in counted.groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).collect():
@@ -118,48 +118,60 @@ def base_failed(m: Column) -> Column:
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
-    """Ids of documents labelled as good and not toxic, at most ``TRUSTED_DOCUMENTS`` of them, chosen by a hash."""
-    good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    """Ids of all documents labelled as good and not toxic."""
+    return labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def poor_ids(labels: DataFrame) -> DataFrame:
-    """Ids of documents labelled as poor and never as good, at most ``TRUSTED_DOCUMENTS`` of them, chosen by a hash."""
-    poor = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("best")).where("best = 0").select("doc_id")
-    return poor.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    """Ids of all documents labelled as poor and never as good."""
+    return labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("best")).where("best = 0").select("doc_id")
 
 
-def dividing_score(good: np.ndarray, poor: np.ndarray) -> float:
-    """The score with the smallest sum of the share of ``good`` below it and the share of ``poor`` from it on.
+def dividing_score(scores: DataFrame, n_good: int, n_poor: int) -> float:
+    """The score with the smallest sum of the share of good documents below it and the share of poor ones from it on.
 
     It lies halfway between the scores next to it. A few wrong labels add the
     same errors to all thresholds between the two groups, so they hardly move it.
+    ``scores`` has ``score`` and whether it is of a ``good`` document. They are
+    summed up in narrow ranges first, so that no task sorts all of them.
     """
-    scores = np.unique(np.concatenate([good, poor]))
-    lost = np.searchsorted(np.sort(good), scores) / len(good)
-    caught = np.searchsorted(np.sort(poor), scores) / len(poor)
-    at = int(np.argmin(lost - caught))
-    return float(scores[max(at - 1, 0)] + scores[at]) / 2
+    each = scores.groupBy("score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("poor"))
+    each = each.withColumn("part", F.floor(F.col("score") * SCORE_PARTS))
+    lower = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = each.groupBy("part").agg(F.sum("good").alias("g"), F.sum("poor").alias("p"))
+    before = before.select("part", *[F.coalesce(F.sum(c).over(lower), F.lit(0)).alias(f"{c}_before") for c in ("g", "p")])
+    within = Window.partitionBy("part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    good, poor = (F.col(f"{c[0]}_before") + F.coalesce(F.sum(c).over(within), F.lit(0)) for c in ("good", "poor"))
+    best = each.join(before, "part").select((good / n_good - poor / n_poor).alias("errors"), "score").agg(F.min(F.struct("errors", "score"))["score"]).first()[0]
+    below = scores.where(F.col("score") < best).agg(F.max("score")).first()[0]
+    return (best + (best if below is None else below)) / 2
+
+
+def lowest_but(scores: DataFrame, n: int, share: float) -> float:
+    """The score that all but ``share`` of ``n`` documents reach, between its two neighbours."""
+    at = share * (n - 1)
+    near = [r.score for r in scores.select("score").orderBy("score").offset(int(at)).limit(2).collect()]
+    return near[0] + (near[-1] - near[0]) * (at % 1)
 
 
 def quality_model(docs: DataFrame, labels: DataFrame, share: float = 0.001) -> tuple[np.ndarray, float]:
     """Bucket weights, and the score that divides trusted documents from poor ones.
 
-    Half of the trusted documents teach the weights. The other half, which
-    these have not seen, and the documents labelled as poor set the threshold.
-    Without poor ones it is the score that all but ``share`` of trusted
-    documents reach. Without trusted ones every text scores 0 and the threshold is 0.
+    Every labelled document counts. Half of the trusted ones teach the weights.
+    The other half, which these have not seen, and all documents labelled as poor
+    set the threshold. Without poor ones it is the score that all but ``share`` of
+    trusted documents reach. Without trusted ones every text scores 0 and the threshold is 0.
     """
     trusted = trusted_ids(labels)
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     weights = bucket_weights(docs, trusted.where(half == 0))
     marked = trusted.where(half == 1).withColumn("good", F.lit(True)).unionByName(poor_ids(labels).withColumn("good", F.lit(False)))
-    unseen = docs.join(F.broadcast(marked), "doc_id").select("good", measures("text", weights).alias("m"))
-    rows = unseen.where(~base_failed(F.col("m"))).select("good", "m.score").collect()
-    good, poor = (np.array([score for own, score in rows if own == kind]) for kind in (True, False))
-    if not len(good):
+    unseen = saved(docs.select("doc_id", "text").join(marked, "doc_id").select("good", measures("text", weights).alias("m")), "labelled")
+    scores = unseen.where(~base_failed(F.col("m"))).select("good", "m.score")
+    n_good, n_poor = scores.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not n_good:
         return weights, 0.0
-    return weights, dividing_score(good, poor) if len(poor) else float(np.quantile(good, share))
+    return weights, dividing_score(scores, n_good, n_poor) if n_poor else lowest_but(scores, n_good, share)
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:

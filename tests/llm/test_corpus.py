@@ -148,6 +148,22 @@ def test_a_few_wrong_labels_keep_the_score_rule(spark, stored):
     assert len(kept & set(range(500, 600))) >= 98 and len(kept & set(range(700, 800))) <= 2
 
 
+def test_every_labelled_document_counts(spark):
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "int(id % 2) AS quality", "0 AS toxic")
+    assert quality.trusted_ids(labels).count() == quality.poor_ids(labels).count() == 25_000
+
+
+def test_the_threshold_has_the_fewest_errors(spark):
+    chance = random.Random(81)
+    rows = [(good, round(chance.gauss(0.3 if good else -0.2, 0.3), 2)) for good in [True] * 300 + [False] * 90]
+    scores = sorted({s for _, s in rows})
+    good, poor = ([s for g, s in rows if g == kind] for kind in (True, False))
+    best = min(range(len(scores)), key=lambda i: sum(s < scores[i] for s in good) / 300 - sum(s < scores[i] for s in poor) / 90)
+    frame = spark.createDataFrame(rows, "good boolean, score double")
+    assert quality.dividing_score(frame, 300, 90) == (scores[max(best - 1, 0)] + scores[best]) / 2
+    assert quality.lowest_but(frame.where("good"), 300, 0.01) == pytest.approx(np.quantile(good, 0.01))
+
+
 def test_shards_grow_into_the_new_one_only(stored, corpus):
     rows = sharding.shard_documents(stored([*corpus, *((i, "x") for i in range(1000, 3000))])).collect()
     slots = defaultdict(list)
