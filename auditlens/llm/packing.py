@@ -33,6 +33,8 @@ from auditlens.llm.tables import identified, saved
 
 #: Token ids of words that a process remembers before it starts afresh.
 REMEMBERED = 3_000_000
+#: Words encoded at once. The tokenizer keeps text and places of each token meanwhile, which take far more memory than its id.
+AT_ONCE = 10_000
 PIECE = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 Packing = list[tuple[int, ...]]
 
@@ -58,10 +60,11 @@ class Encoder:
         # Words without white space inside stay the same words in a list with one a line, which is encoded at once.
         plain = pc.match_substring_regex(new, r"^ ?[^\pZ\pC]+$")
         listed, others = text.objects(new.filter(plain)), text.objects(new.filter(pc.invert(plain)))
-        if listed:
-            ids = np.array(self.tokenizer.encode("\n".join([*listed, ""]), add_special_tokens=False).ids, np.uint32)
+        for start in range(0, len(listed), AT_ONCE):
+            some = listed[start : start + AT_ONCE]
+            ids = np.array(self.tokenizer.encode("\n".join([*some, ""]), add_special_tokens=False).ids, np.uint32)
             breaks = np.flatnonzero(ids == self.line_end)
-            self._add(listed, np.delete(ids, breaks), breaks - np.arange(len(breaks)))
+            self._add(some, np.delete(ids, breaks), breaks - np.arange(len(breaks)))
         if others:
             each = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in others]
             self._add(others, np.array([i for ids in each for i in ids], np.uint32), np.cumsum([len(ids) for ids in each]))

@@ -109,6 +109,18 @@ def test_packing_places_every_token(stored, corpus, tokenizers):
     assert len(sequences) <= 1.03 * math.ceil(sum(r.length for r in rows) / 64) + 1
 
 
+def test_many_new_words_are_encoded_in_parts(tokenizers, monkeypatch):
+    file = f"{tokenizers}/byte_bpe_50k.json"
+    encoder, sizes = packing.Encoder(file), []
+    whole = encoder.tokenizer
+    monkeypatch.setattr(packing, "AT_ONCE", 7)
+    encoder.tokenizer = type("Counted", (), {"encode": lambda _, t, **k: (sizes.append(len(t.split())), whole.encode(t, **k))[1]})()
+    words = [" " + w for w in sorted(set(made_up(1, 91, words=60)[0].split()))]
+    flat, begins, ends = encoder.ids(pa.array(words))
+    assert [flat[a:b].tolist() for a, b in zip(begins, ends)] == [whole.encode(w, add_special_tokens=False).ids for w in words]
+    assert max(sizes) <= 7
+
+
 def test_children_use_every_document_once():
     chance = random.Random(5)
     supply = Counter(chance.randint(1, 60) for _ in range(200))
