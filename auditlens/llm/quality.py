@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from auditlens.llm import text
-from auditlens.llm.tables import folded, saved, unfolded
+from auditlens.llm.tables import folded, hash_filter, passes, saved, unfolded
 
 BUCKETS = 1 << 16
 #: Counts per bucket, dealt as in the raw corpus, that the trusted side begins with; they keep rare words neutral.
@@ -35,17 +35,27 @@ def features(each: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (np.concatenate([text.mixed(each), pairs]) >> np.uint64(48)).astype(np.int64), np.concatenate(owners)
 
 
-def _counts(batches, buckets=BUCKETS):
-    totals = np.zeros((2, buckets), np.int64)
+def _counts(batches):
+    totals = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        trusted = batch["trusted"].to_numpy(zero_copy_only=False)
-        done = 0
         for part in text.slices(batch["text"]):
-            bucket, owner = features(*text.word_hashes(part))
-            totals[0] += np.bincount(bucket, minlength=buckets)
-            totals[1] += np.bincount(bucket[trusted[done + owner]], minlength=buckets)
-            done += len(part)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), *map(pa.array, totals)], ["bucket", "raw", "trusted"])
+            totals += np.bincount(features(*text.word_hashes(part))[0], minlength=BUCKETS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(totals)], ["bucket", "count"])
+
+
+def bucket_totals(docs: DataFrame) -> np.ndarray:
+    """How many words and word pairs of all texts fall into each bucket."""
+    counted = docs.select("text").mapInArrow(_counts, "bucket bigint, count bigint")
+    totals = np.zeros(BUCKETS)
+    for bucket, count in counted.groupBy("bucket").agg(F.sum("count")).collect():
+        totals[bucket] = count
+    return totals
+
+
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Ids and texts of all documents that are in ``ids``, and of few others. No text moves to another machine for it."""
+    own = F.xxhash64(F.col("doc_id").cast("string"))
+    return docs.select("doc_id", "text").where(passes(own, hash_filter(ids.select(own.alias("id")), "id")))
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -53,15 +63,12 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 
     ``trusted`` has the ids of trusted documents; the raw side counts every document.
     """
-    marked = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    counted = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(_counts, "bucket bigint, raw bigint, trusted bigint")
-    totals = np.zeros((2, BUCKETS))
-    for bucket, raw, own in counted.groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).collect():
-        totals[:, bucket] = raw, own
-    if not totals[1].any():
+    own = bucket_totals(likely_among(docs, trusted).join(trusted, "doc_id", "left_semi"))
+    if not own.any():
         return np.zeros(BUCKETS)
-    raw = (totals[0] + 0.5) / (totals[0].sum() + 0.5 * BUCKETS)
-    trusted_share = (totals[1] + PRIOR * BUCKETS * raw) / (totals[1].sum() + PRIOR * BUCKETS)
+    raw = bucket_totals(docs)
+    raw = (raw + 0.5) / (raw.sum() + 0.5 * BUCKETS)
+    trusted_share = (own + PRIOR * BUCKETS * raw) / (own.sum() + PRIOR * BUCKETS)
     return np.log(trusted_share / raw)
 
 
@@ -166,8 +173,8 @@ def quality_model(docs: DataFrame, labels: DataFrame, share: float = 0.001) -> t
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     weights = bucket_weights(docs, trusted.where(half == 0))
     marked = trusted.where(half == 1).withColumn("good", F.lit(True)).unionByName(poor_ids(labels).withColumn("good", F.lit(False)))
-    unseen = saved(docs.select("doc_id", "text").join(marked, "doc_id").select("good", measures("text", weights).alias("m")), "labelled")
-    scores = unseen.where(~base_failed(F.col("m"))).select("good", "m.score")
+    unseen = likely_among(docs, marked).select("doc_id", measures("text", weights).alias("m"))
+    scores = saved(unseen.where(~base_failed(F.col("m"))).select("doc_id", "m.score").join(marked, "doc_id").select("good", "score"), "labelled")
     n_good, n_poor = scores.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
     if not n_good:
         return weights, 0.0

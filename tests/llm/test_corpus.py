@@ -165,6 +165,15 @@ def test_every_labelled_document_counts(spark):
     assert quality.trusted_ids(labels).count() == quality.poor_ids(labels).count() == 25_000
 
 
+def test_only_texts_of_labelled_documents_move(spark, stored):
+    docs = stored([*((i, f"text {i}") for i in range(3000)), (7, "again"), (None, "no id")])
+    ids = spark.createDataFrame([(i,) for i in range(0, 3000, 60)], "doc_id int")
+    chosen = quality.likely_among(docs, ids)
+    assert "Exchange" not in chosen._jdf.queryExecution().executedPlan().toString()
+    found = {r.doc_id for r in chosen.collect()}
+    assert set(range(0, 3000, 60)) <= found and len(found) <= 60
+
+
 def test_the_threshold_has_the_fewest_errors(spark):
     chance = random.Random(81)
     rows = [(good, round(chance.gauss(0.3 if good else -0.2, 0.3), 2)) for good in [True] * 300 + [False] * 90]
