@@ -173,8 +173,8 @@ def quality_model(docs: DataFrame, labels: DataFrame, share: float = 0.001) -> t
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     weights = bucket_weights(docs, trusted.where(half == 0))
     marked = trusted.where(half == 1).withColumn("good", F.lit(True)).unionByName(poor_ids(labels).withColumn("good", F.lit(False)))
-    unseen = likely_among(docs, marked).select("doc_id", measures("text", weights).alias("m"))
-    scores = saved(unseen.where(~base_failed(F.col("m"))).select("doc_id", "m.score").join(marked, "doc_id").select("good", "score"), "labelled")
+    unseen = saved(likely_among(docs, marked).select("doc_id", measures("text", weights).alias("m")).join(marked, "doc_id").select("good", "m"), "labelled")
+    scores = unseen.where(~base_failed(F.col("m"))).select("good", "m.score")
     n_good, n_poor = scores.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
     if not n_good:
         return weights, 0.0
