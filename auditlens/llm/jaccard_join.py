@@ -5,7 +5,8 @@ frequent ones. Two sets that are similar enough must share a signature from
 the beginning of that order. A rare shingle is a signature on its own. Frequent
 shingles are dealt to classes and only pairs from one class are signatures,
 for which the prefix is extended by one shingle a class; so a common phrase
-alone brings no documents together.
+alone brings no documents together. Signatures hold for one class of set
+sizes, as similar sets have similar sizes.
 
 Documents with a common signature are compared by a 512-bit parity sketch,
 which rules out most pairs without ever ruling out a link, and then by their
@@ -14,6 +15,8 @@ sets.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,8 @@ from auditlens.llm.components import components
 from auditlens.llm.tables import folded, hash_filter, passes, saved, unfolded
 
 COUNTERS = 20
+#: Counters that are passed on together.
+BLOCK = 1 << 14
 #: Standard deviations by which a counter stands out when it holds a frequent shingle.
 STANDS_OUT = 5
 WORDS = 8
@@ -46,25 +51,37 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _tally(width: int):
+    """Counts shingles and passes all counters on in compressed blocks, which take far less room than a row for each."""
+
     def tally(batches):
         totals = np.zeros(1 << COUNTERS, np.int64)
         for batch in batches:
             for part in text.slices(batch["text"]):
                 for shingles in shingle_sets(part, width):
                     np.add.at(totals, (shingles >> np.uint64(64 - COUNTERS)).astype(np.int64), 1)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["counter", "count"])
+        blocks = [zlib.compress(own.tobytes(), 1) for own in totals.reshape(-1, BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int64()), pa.array(blocks)], ["block", "counts"])
 
     return tally
 
 
+def _summed(batches):
+    totals = {}
+    for batch in batches:
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+            totals[block] = totals.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
+    for block, counts in totals.items():
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BLOCK) + block * BLOCK), pa.array(counts)], ["counter", "count"])
+
+
 def frequent_counters(docs: DataFrame, width: int) -> np.ndarray:
     """Which counters hold a frequent shingle.
 
     All shingles of all documents are counted, on a fixed number of counters.
     Rare ones spread evenly, so a counter far above the mean has a frequent one.
     """
-    counts = saved(docs.select("text").mapInArrow(_tally(width), "counter bigint, count bigint").groupBy("counter").agg(F.sum("count").alias("count")), "counters")
+    blocks = docs.select("text").mapInArrow(_tally(width), "block bigint, counts binary").repartition("block")
+    counts = saved(blocks.mapInArrow(_summed, "counter bigint, count bigint"), "counters")
     mean = (counts.agg(F.sum("count")).first()[0] or 0) / (1 << COUNTERS)
     out = np.zeros(1 << COUNTERS, bool)
     high = counts.where(F.col("count") > mean + STANDS_OUT * max(1.0, mean**0.5)).select("counter").toPandas()
@@ -98,6 +115,17 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.concatenate(found)
 
 
+def by_size(found: np.ndarray, n: int, percent: int) -> np.ndarray:
+    """Signatures of a set of ``n`` shingles, each bound to a class of sizes, so that sets of very different sizes don't meet.
+
+    A class spans twice the ratio that the sizes of similar sets can have. A
+    set whose larger partners may be in the next class has signatures for both.
+    """
+    span = 2 * math.log(100 / percent) or 1.0
+    classes = {int(math.log(size) / span) for size in (n, 100 * n / percent) if n}
+    return np.concatenate([found[:0], *(text.mixed(found + np.uint64(c)) for c in sorted(classes))])
+
+
 def _odd(shingles: np.ndarray, bits: int) -> np.ndarray:
     """For each of ``bits`` classes of shingles whether the set has an odd number of them.
 
@@ -124,7 +152,7 @@ def _described(texts: pa.Array, frequent: np.ndarray, width: int, percent: int)
     for i, shingles in enumerate(shingle_sets(texts, width)):
         ids.append(xxhash.xxh3_64_intdigest(shingles.tobytes()))
         sizes.append(len(shingles))
-        found.append(signatures(shingles, frequent, percent))
+        found.append(by_size(signatures(shingles, frequent, percent), len(shingles), percent))
         counts.append(counts[-1] + len(found[-1]))
         wide.append(parities(shingles, 64 << (len(shingles) // 32).bit_length()))
         sketches[i] = _odd(shingles, 64 * WORDS)
@@ -165,6 +193,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     def difference(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([least_difference(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b, strict=True)], pa.int64())
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    nodes = nodes.where(passes("set_id", hash_filter(ids, "id")))
     sketches = (nodes.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}")) for x in "ab")
     near = pairs.join(next(sketches), "a").join(next(sketches), "b").withColumn("differ", difference("wide_a", "wide_b"))
     most = (F.col("n_a") + F.col("n_b") - F.col("differ")) / 2
@@ -183,40 +213,58 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     return both.where(_similar(overlap, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
 
 
+def _apart(left: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Members of the signatures whose sets left don't all belong together yet."""
+    columns = left.columns
+    if found is not None:
+        left = left.join(found.withColumnRenamed("node", "set_id").withColumnRenamed("component", "_new"), "set_id", "left").withColumn("component", F.coalesce("_new", "set_id")).drop("_new")
+    left = saved(left.select(columns), "members")
+    apart = left.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return saved(left.join(apart.select("signature"), "signature", "left_semi"), "members")
+
+
 def linked_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that a chain of links leads to a smaller set id from.
 
     In each round some sets of every signature, the pivots, are compared with
     all others that share it, and leave. A signature is done when the sets
     left all belong together, so a large group of near copies needs few
-    comparisons a set, while no link between groups is missed.
+    comparisons a set, while no link between groups is missed. Most signatures
+    are done after the first round, which has one pivot each and moves ids
+    alone; sketches travel with the sets only in later ones.
     """
     sketch = [f"s{i}" for i in range(WORDS)]
     nodes = sets.where("n > 0").groupBy("set_id").agg(F.min(F.struct("place", "n", *sketch)).alias("set"), F.first("signatures").alias("signatures"), F.first("wide").alias("wide"))
     nodes = saved(nodes.select("set_id", "set.*", "signatures", "wide"), "nodes")
+    short = nodes.select("set_id", "place", "n", *sketch)
+
+    def near(rows: DataFrame) -> DataFrame:
+        """Pairs of a set and its pivot ``p`` that may be similar, by their sketches."""
+        differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"p.{s}"))) for s in sketch), F.lit(0))
+        most = (F.col("n") + F.col("p.n") - differ) / 2  # shingles that the two can have in common
+        ends = F.array_sort(F.array(F.struct("set_id", "place"), F.struct("p.set_id", "p.place")))
+        similar = rows.where(_similar(F.least(most, "n", "p.n"), F.col("n"), F.col("p.n"), percent))
+        return saved(similar.select(ends.alias("e")).distinct().selectExpr("e[0].set_id a", "e[1].set_id b", "e[0].place place_a", "e[1].place place_b"), "pairs")
+
     shared = nodes.select(F.explode("signatures").alias("signature")).groupBy("signature").count().where("count > 1")
-    live = nodes.select(F.explode("signatures").alias("signature"), "set_id", "place", "n", *sketch).where(passes("signature", hash_filter(shared, "signature")))
+    live = nodes.select(F.explode("signatures").alias("signature"), "set_id").where(passes("signature", hash_filter(shared, "signature")))
     live = saved(live.withColumn("component", F.col("set_id")), "members")
-    found, slots = None, 8
+    pivots = live.groupBy("signature").agg(F.min("set_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    met = saved(live.join(pivots, "signature").where("set_id <> pivot"), "met")
+    pairs = near(met.select("set_id", "pivot").distinct().join(short, "set_id").join(short.select(F.col("set_id").alias("pivot"), F.struct(*short.columns).alias("p")), "pivot"))
+    found = None if pairs.isEmpty() else components(_verified(pairs, nodes, docs, width, percent))
+    live = _apart(met.where("size > 2").select("signature", "set_id", "component"), found)
+    live, slots = saved(live.join(short, "set_id"), "members"), 8
     while not live.isEmpty():
         slot = F.pmod(F.xxhash64("set_id", F.lit(slots)), F.lit(slots)).alias("slot")
         fields = [c for c in live.columns if c != "signature"]
         pivots = live.groupBy("signature", slot).agg(F.min(F.struct(*fields)).alias("p")).drop("slot")
-        differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"p.{s}"))) for s in sketch), F.lit(0))
-        most = (F.col("n") + F.col("p.n") - differ) / 2  # shingles that the two can have in common
-        near = live.join(pivots, "signature").where((F.col("component") != F.col("p.component")) & _similar(F.least(most, "n", "p.n"), F.col("n"), F.col("p.n"), percent))
-        ends = F.array_sort(F.array(F.struct("set_id", "place"), F.struct("p.set_id", "p.place")))
-        pairs = saved(near.select(ends.alias("e")).distinct().selectExpr("e[0].set_id a", "e[1].set_id b", "e[0].place place_a", "e[1].place place_b"), "pairs")
+        pairs = near(live.join(pivots, "signature").where(F.col("component") != F.col("p.component")))
         if not pairs.isEmpty():
             links = _verified(pairs, nodes, docs, width, percent)
             # What is connected so far counts as links to the smallest member, so earlier links needn't be followed again.
             found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
-        left = live.join(pivots.select("signature", F.col("p.set_id").alias("set_id")), ["signature", "set_id"], "left_anti")
-        if found is not None:
-            left = left.join(found.withColumnRenamed("node", "set_id").withColumnRenamed("component", "_new"), "set_id", "left").withColumn("component", F.coalesce("_new", "set_id")).drop("_new")
-        left = saved(left.select(live.columns), "members")
-        apart = left.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        live = saved(left.join(apart.select("signature"), "signature", "left_semi"), "members")
+        live = _apart(live.join(pivots.select("signature", F.col("p.set_id").alias("set_id")), ["signature", "set_id"], "left_anti"), found)
         slots *= 32
     return found if found is not None else sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
 

@@ -252,6 +252,15 @@ def test_near_duplicates_match_brute_force(stored, corpus, width, percent):
     assert sorted(r.doc_id for r in left.collect()) == [i for i in sorted(sets) if least[i] == i]
 
 
+def test_signatures_are_shared_by_similar_sizes_only():
+    found = np.random.default_rng(2).integers(0, 1 << 63, 2, np.uint64)
+    for n, percent in product(range(1, 3000, 7), (80, 90, 100)):
+        own = jaccard_join.by_size(found, n, percent)
+        for other in {n, -(-percent * n // 100), 100 * n // percent}:
+            assert len(np.intersect1d(own, jaccard_join.by_size(found, other, percent))) >= 2
+        assert not len(np.intersect1d(own, jaccard_join.by_size(found, 8 * n, percent)))
+
+
 def test_frequent_shingles_still_bring_near_sets_together():
     chance, everything = np.random.default_rng(1), np.ones(1 << jaccard_join.COUNTERS, bool)
     for n, percent in product((9, 30, 63, 64, 129, 700), (80, 90)):
