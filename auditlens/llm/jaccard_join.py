@@ -1,12 +1,17 @@
 """Joining documents whose sets of word n-grams overlap almost completely.
 
-Texts become sets of hashed shingles in one order: rare shingles first, then
-frequent ones. Two sets that are similar enough must share a signature from
-the beginning of that order. A rare shingle is a signature on its own. Frequent
-shingles are dealt to classes and only pairs from one class are signatures,
-for which the prefix is extended by one shingle a class; so a common phrase
-alone brings no documents together. Signatures hold for one class of set
-sizes, as similar sets have similar sizes.
+Texts become sets of hashed shingles, and similar sets share a signature. One
+of a larger set is made of a few shingles, each the first of the set in an order
+of its own. Sets with one passage in common seldom agree on all of them, however
+many have it. Similar sets often do, and there are so many signatures that they
+miss each other no more often than two 64-bit hashes are equal by chance.
+
+Small sets are put in one order: rare shingles first, then frequent ones. Two
+similar ones must share a signature from its beginning. A rare shingle is a
+signature on its own. Frequent shingles are dealt to classes and only pairs from
+one class are signatures, for which the prefix is extended by one shingle a
+class; so a common phrase alone brings no documents together. All signatures
+hold for one class of set sizes, as similar sets have similar sizes.
 
 Documents with a common signature are compared by a 512-bit parity sketch,
 which rules out most pairs without ever ruling out a link, and then by their
@@ -15,6 +20,7 @@ sets.
 
 from __future__ import annotations
 
+import functools
 import math
 import zlib
 from collections.abc import Iterator
@@ -35,8 +41,16 @@ COUNTERS = 20
 BLOCK = 1 << 14
 #: Standard deviations by which a counter stands out when it holds a frequent shingle.
 STANDS_OUT = 5
+#: Sets with more shingles are large.
+SMALL = 64
+#: Bytes of text that most small sets come from.
+SHORT = 20 * SMALL
+#: Highest chance that two similar large sets have no signature in common.
+MISSED = 1e-15
+#: Bits of the filter over shared signatures, as a power of two.
+SHARED_BITS = 26
 WORDS = 8
-SET = f"struct<set_id: bigint, n: int, signatures: array<bigint>, wide: array<bigint>, {', '.join(f's{i}: bigint' for i in range(WORDS))}>"
+SET = f"struct<set_id: bigint, n: int, signatures: array<bigint>, {', '.join(f's{i}: bigint' for i in range(WORDS))}>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -77,10 +91,11 @@ def _summed(batches):
 def frequent_counters(docs: DataFrame, width: int) -> np.ndarray:
     """Which counters hold a frequent shingle.
 
-    All shingles of all documents are counted, on a fixed number of counters.
+    All shingles of short documents are counted, on a fixed number of counters.
     Rare ones spread evenly, so a counter far above the mean has a frequent one.
+    Longer documents seldom have small sets, whose signatures alone depend on it.
     """
-    blocks = docs.select("text").mapInArrow(_tally(width), "block bigint, counts binary").repartition("block")
+    blocks = docs.select("text").where(F.octet_length("text") <= SHORT).mapInArrow(_tally(width), "block bigint, counts binary").repartition("block")
     counts = saved(blocks.mapInArrow(_summed, "counter bigint, count bigint"), "counters")
     mean = (counts.agg(F.sum("count")).first()[0] or 0) / (1 << COUNTERS)
     out = np.zeros(1 << COUNTERS, bool)
@@ -89,9 +104,41 @@ def frequent_counters(docs: DataFrame, width: int) -> np.ndarray:
     return out
 
 
+@functools.cache
+def orders(percent: int) -> np.ndarray:
+    """Factors that each put shingles in another order, with a row for each signature."""
+    alike = percent / 100
+    each = max(1, min(4, int(math.log(0.5) / math.log(alike)))) if percent < 100 else 4
+    count = math.ceil(math.log(MISSED) / math.log1p(-(alike**each))) if percent < 100 else 1
+    return (text.mixed(np.arange(1, count * each + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32).reshape(count, each) | np.uint32(1)
+
+
+def firsts(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures made of the shingles that come first in several orders.
+
+    Two sets have the same first shingle with a chance that is their Jaccard similarity.
+    """
+    factors, short = orders(percent), (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(factors.size, 0xFFFFFFFF, np.uint32)
+    for start in range(0, len(short), 1024):
+        np.minimum(least, (factors.reshape(-1, 1) * short[start : start + 1024]).min(axis=1), out=least)
+    found = np.arange(len(factors), dtype=np.uint64)
+    for column in least.reshape(factors.shape).T:
+        found = text.mixed(text.mixed(found) + column)
+    return found
+
+
 def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set, of which any other set with a Jaccard similarity of ``percent`` has one too."""
     n = len(shingles)
+    large = firsts(shingles, percent) if n > SMALL else shingles[:0]
+    # A set that is a little larger than small ones can be similar to one of them.
+    return np.concatenate([large, prefixes(shingles, frequent, percent)]) if percent * n <= 100 * SMALL else large
+
+
+def prefixes(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures from the beginning of a small set, rare shingles first."""
+    n = len(shingles)
     if 100 * n < percent * (n + 1):
         return shingles[:0]  # too small for any other set to be similar
     needed = n - -(-percent * n // 100) + 1
@@ -134,33 +181,18 @@ def _odd(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
 
 
-def parities(shingles: np.ndarray, bits: int) -> np.ndarray:
-    return np.packbits(_odd(shingles, bits).astype(np.uint8)).view(np.int64)
-
-
-def least_difference(a: np.ndarray, b: np.ndarray) -> int:
-    """Least number of shingles in which two sets differ, by their sketches; the longer one is folded to the length of the other."""
-    while len(a) != len(b):
-        a, b = sorted((a, b), key=len)
-        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
-    return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
-
-
 def _described(texts: pa.Array, frequent: np.ndarray, width: int, percent: int) -> pa.Array:
-    ids, sizes, found, counts, wide = [], [], [], [0], []
+    ids, sizes, found, counts = [], [], [], [0]
     sketches = np.zeros((len(texts), 64 * WORDS), np.uint8)
     for i, shingles in enumerate(shingle_sets(texts, width)):
         ids.append(xxhash.xxh3_64_intdigest(shingles.tobytes()))
         sizes.append(len(shingles))
         found.append(by_size(signatures(shingles, frequent, percent), len(shingles), percent))
         counts.append(counts[-1] + len(found[-1]))
-        wide.append(parities(shingles, 64 << (len(shingles) // 32).bit_length()))
         sketches[i] = _odd(shingles, 64 * WORDS)
-    ends = np.cumsum([0, *map(len, wide)]).astype(np.int32)
     packed = np.packbits(sketches, axis=1).view(np.int64)
     flat = np.concatenate(found) if found else np.zeros(0, np.uint64)
     columns = {"set_id": np.array(ids, np.uint64).view(np.int64), "n": pa.array(sizes, pa.int32()), "signatures": pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(flat.view(np.int64)))}
-    columns["wide"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(wide) if wide else np.zeros(0, np.int64)))
     return text.struct(columns | {f"s{i}": np.ascontiguousarray(packed[:, i]) for i in range(WORDS)})
 
 
@@ -183,22 +215,8 @@ def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return saved(docs.select("doc_id", _place().alias("place"), describe("text").alias("set")).select("doc_id", "place", "set.*"), "sets")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``, ``place_a``, ``place_b``) whose sets are similar, as links ``a``, ``b``.
-
-    Long texts fill the short sketch, so sketches as long as the sets are compared first.
-    """
-
-    @arrow_udf("bigint")
-    def difference(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([least_difference(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b, strict=True)], pa.int64())
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    nodes = nodes.where(passes("set_id", hash_filter(ids, "id")))
-    sketches = (nodes.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}")) for x in "ab")
-    near = pairs.join(next(sketches), "a").join(next(sketches), "b").withColumn("differ", difference("wide_a", "wide_b"))
-    most = (F.col("n_a") + F.col("n_b") - F.col("differ")) / 2
-    pairs = saved(near.where(_similar(most, F.col("n_a"), F.col("n_b"), percent)).select(pairs.columns), "pairs")
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``, ``place_a``, ``place_b``) whose sets are similar, as links ``a``, ``b``."""
 
     @arrow_udf("array<bigint>")
     def shingled(texts: pa.Array) -> pa.Array:
@@ -213,6 +231,19 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     return both.where(_similar(overlap, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b")
 
 
+def _among(column: str, bits: np.ndarray) -> Column:
+    """The hashes of each list that may be among those that the filter was made of."""
+
+    @arrow_udf("array<bigint>")
+    def among(lists: pa.Array) -> pa.Array:
+        values, ends = lists.flatten(), lists.offsets.to_numpy()
+        inside = text.in_filter(values.to_numpy(), bits)
+        counts = np.concatenate([[0], np.cumsum(inside)])[ends - ends[0]]
+        return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), values.filter(pa.array(inside)))
+
+    return among(column)
+
+
 def _apart(left: DataFrame, found: DataFrame | None) -> DataFrame:
     """Members of the signatures whose sets left don't all belong together yet."""
     columns = left.columns
@@ -234,9 +265,16 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     alone; sketches travel with the sets only in later ones.
     """
     sketch = [f"s{i}" for i in range(WORDS)]
-    nodes = sets.where("n > 0").groupBy("set_id").agg(F.min(F.struct("place", "n", *sketch)).alias("set"), F.first("signatures").alias("signatures"), F.first("wide").alias("wide"))
-    nodes = saved(nodes.select("set_id", "set.*", "signatures", "wide"), "nodes")
-    short = nodes.select("set_id", "place", "n", *sketch)
+    sets = sets.where("n > 0")
+    shared = sets.select(F.explode("signatures").alias("signature")).groupBy("signature").count().where("count > 1")
+    # Documents with equal sets share all signatures, but count as one set from here on.
+    live = sets.select(F.explode(_among("signatures", hash_filter(shared, "signature", SHARED_BITS))).alias("signature"), "set_id").distinct()
+    live = saved(live.withColumn("component", F.col("set_id")), "members")
+    pivots = live.groupBy("signature").agg(F.min("set_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    met = saved(live.join(pivots, "signature").where("set_id <> pivot"), "met")
+    needed = hash_filter(met.select(F.explode(F.array("set_id", "pivot")).alias("set_id")), "set_id")
+    short = sets.where(passes("set_id", needed)).groupBy("set_id").agg(F.min(F.struct("place", "n", *sketch)).alias("set"))
+    short = saved(short.select("set_id", "set.*"), "nodes")
 
     def near(rows: DataFrame) -> DataFrame:
         """Pairs of a set and its pivot ``p`` that may be similar, by their sketches."""
@@ -246,13 +284,8 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         similar = rows.where(_similar(F.least(most, "n", "p.n"), F.col("n"), F.col("p.n"), percent))
         return saved(similar.select(ends.alias("e")).distinct().selectExpr("e[0].set_id a", "e[1].set_id b", "e[0].place place_a", "e[1].place place_b"), "pairs")
 
-    shared = nodes.select(F.explode("signatures").alias("signature")).groupBy("signature").count().where("count > 1")
-    live = nodes.select(F.explode("signatures").alias("signature"), "set_id").where(passes("signature", hash_filter(shared, "signature")))
-    live = saved(live.withColumn("component", F.col("set_id")), "members")
-    pivots = live.groupBy("signature").agg(F.min("set_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    met = saved(live.join(pivots, "signature").where("set_id <> pivot"), "met")
     pairs = near(met.select("set_id", "pivot").distinct().join(short, "set_id").join(short.select(F.col("set_id").alias("pivot"), F.struct(*short.columns).alias("p")), "pivot"))
-    found = None if pairs.isEmpty() else components(_verified(pairs, nodes, docs, width, percent))
+    found = None if pairs.isEmpty() else components(_verified(pairs, docs, width, percent))
     live = _apart(met.where("size > 2").select("signature", "set_id", "component"), found)
     live, slots = saved(live.join(short, "set_id"), "members"), 8
     while not live.isEmpty():
@@ -261,7 +294,7 @@ def linked_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         pivots = live.groupBy("signature", slot).agg(F.min(F.struct(*fields)).alias("p")).drop("slot")
         pairs = near(live.join(pivots, "signature").where(F.col("component") != F.col("p.component")))
         if not pairs.isEmpty():
-            links = _verified(pairs, nodes, docs, width, percent)
+            links = _verified(pairs, docs, width, percent)
             # What is connected so far counts as links to the smallest member, so earlier links needn't be followed again.
             found = components(links if found is None else links.unionByName(found.toDF("a", "b")))
         live = _apart(live.join(pivots.select("signature", F.col("p.set_id").alias("set_id")), ["signature", "set_id"], "left_anti"), found)

@@ -272,6 +272,16 @@ def test_frequent_shingles_still_bring_near_sets_together():
             assert len(shared) or len(a) * percent // 100 > len(b)
 
 
+def test_large_sets_have_few_signatures_and_a_common_passage_is_none():
+    chance, rare = np.random.default_rng(4), np.zeros(1 << jaccard_join.COUNTERS, bool)
+    passage = chance.integers(0, 1 << 63, 50, np.uint64) * np.uint64(2)
+    sets = [np.unique(np.concatenate([passage, chance.integers(0, 1 << 63, n, np.uint64) * np.uint64(2)])) for n in (500,) * 39 + (20000,)]
+    for percent in (80, 90):
+        own = [jaccard_join.signatures(s, rare, percent) for s in sets]
+        assert max(map(len, own)) < 100
+        assert sum(len(np.intersect1d(a, b)) for a, b in combinations(own, 2)) < 40
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id a", "id + 1 b").unionByName(spark.sql("SELECT 1000L a, 900L b"))
     found = {r.node: r.component for r in components(links).collect()}
